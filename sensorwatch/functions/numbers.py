@@ -23,7 +23,7 @@ def is_numeric_text(c) -> Column:
 
 def numeric_text_to_double(c) -> Column:
     """The double value of a numeric cell, null for any other text."""
-    t = F.trim(_col(c), " \t\n\r\f\u000b")
+    t = F.trim(_col(c), F.lit(" \t\n\r\f\u000b"))
     unsigned = F.regexp_replace(t, r"^[+-]", "")
     negative = t.startswith("-")
     special = (

@@ -1,6 +1,6 @@
 """Plan shapes that keep very large keys from landing in one task."""
 
-from sensorwatch.plans.ordered import DEFAULT_SPAN, add_bucket, ordered_previous
+from sensorwatch.plans.ordered import DEFAULT_SPAN, add_bucket, ordered_previous, ordered_prior_max
 from sensorwatch.plans.moments import merge_moments, add_one
 
-__all__ = ["DEFAULT_SPAN", "add_bucket", "ordered_previous", "merge_moments", "add_one"]
+__all__ = ["DEFAULT_SPAN", "add_bucket", "ordered_previous", "ordered_prior_max", "merge_moments", "add_one"]

@@ -67,3 +67,24 @@ def ordered_previous(df: DataFrame, key: Sequence[str] | str, order: Sequence[st
             prefix + c,
             F.when(F.col("_first_in_bucket"), F.col("_carry")[c]).otherwise(F.col(prefix + c)))
     return out.drop("_carry", "_first_in_bucket", BUCKET)
+
+
+def ordered_prior_max(df: DataFrame, key: Sequence[str] | str, order: Sequence[str] | str,
+                      col: str, out: str, *, span: int = DEFAULT_SPAN,
+                      bucket: Column | None = None) -> DataFrame:
+    """Add ``out``: the largest ``col`` over the key's earlier rows (null if none).
+
+    Same plan as :func:`ordered_previous`: a running max inside each
+    (key, bucket), and the running max of earlier buckets' maxima carried in.
+    """
+    keys, orders = as_list(key), as_list(order)
+    rows = add_bucket(df, orders[0], span, bucket)
+    wb = Window.partitionBy(*keys, BUCKET).orderBy(*orders)
+    rows = rows.withColumn("_local", F.max(col).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+    ends = rows.groupBy(*keys, BUCKET).agg(F.max(col).alias("_bmax"))
+    wk = Window.partitionBy(*keys).orderBy(BUCKET)
+    ends = ends.select(*keys, BUCKET,
+                       F.max("_bmax").over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    joined = rows.join(ends, on=[*keys, BUCKET], how="left")
+    return (joined.withColumn(out, F.greatest("_local", "_carry"))
+            .drop("_local", "_carry", BUCKET))
