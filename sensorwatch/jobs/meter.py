@@ -34,10 +34,11 @@ def melt_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MELT_METRICS_SQL = """
-UNPIVOT (SELECT row_id, site, time, use, gen, grid, hvac, water_heater, fridge, washer, solar,
-                temperature, humidity FROM meter_wide)
-ON use, gen, grid, hvac, water_heater, fridge, washer, solar, temperature, humidity
-INTO NAME metric VALUE raw
+SELECT row_id, site, time, metric, raw
+FROM (SELECT row_id, site, time, use, gen, grid, hvac, water_heater, fridge, washer, solar, temperature,
+             humidity FROM meter_wide)
+UNPIVOT INCLUDE NULLS (raw FOR metric IN (use, gen, grid, hvac, water_heater, fridge, washer, solar,
+                                           temperature, humidity))
 """
 
 

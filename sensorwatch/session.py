@@ -8,6 +8,7 @@ module reads that setting and hands out one fresh sub-folder per run.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,20 @@ def build_session(master: str | None = None, app_name: str = "sensorwatch",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the cluster for checkpoints and job output."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write state or output "
-            "need a folder shared by all executors")
-    return root
+    """The shared folder named by the cluster for checkpoints and job output.
+
+    Read from ``spark.checkpoint.dir``.  When it is unset on a local master (a
+    single machine, as in tests), a new temporary folder is taken and set; on
+    a cluster the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="sensorwatch-"))
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; jobs that write state or output "
+        "need a folder shared by all executors")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -18,7 +18,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``."""
+    """Read table ``name`` from ``folder``.
+
+    Days, hours and window boundaries of every job are UTC, so the session
+    time zone is pinned to UTC here, where every job starts.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(folder, name))
 
 
