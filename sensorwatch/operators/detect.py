@@ -40,24 +40,27 @@ THRESHOLD = 4.0
 INF = float("inf")
 
 
-def _dedupe_in_bucket(rows: DataFrame, wb: Window, distinct: list[str]) -> DataFrame:
-    """Drop repeated rows.  Copies share key, order and id, so they sit side by
-    side in the bucket's sort order and a lag finds them without another shuffle."""
-    same = None
-    for c in distinct:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(wb))
-        same = eq if same is None else same & eq
-    return rows.withColumn("_dup", F.coalesce(same, F.lit(False))).where(~F.col("_dup")).drop("_dup")
-
-
 def _prepare(df: DataFrame, keys: list[str], orders: list[str], value: str,
              distinct: list[str], span: int) -> tuple[DataFrame, Window]:
+    """Bucket the rows, drop repeated copies and number rows within a bucket.
+
+    Copies share key, order and id, so they sit side by side in the bucket's
+    sort order: a lag finds them, and ``dense_rank`` over (order, id) numbers
+    the distinct rows, all in one window pass after the one shuffle.
+    """
     rows = add_bucket(df, orders[0], span)
     rows = rows.withColumn("_x", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
     wb = Window.partitionBy(*keys, BUCKET).orderBy(*orders, *[c for c in distinct if c not in orders])
     if distinct:
-        rows = _dedupe_in_bucket(rows, wb, distinct)
-    rows = rows.withColumn("_rn", F.row_number().over(wb))
+        same = None
+        for c in distinct:
+            eq = F.col(c).eqNullSafe(F.lag(c).over(wb))
+            same = eq if same is None else same & eq
+        rows = (rows.select("*", F.coalesce(same, F.lit(False)).alias("_dup"),
+                            F.dense_rank().over(wb).alias("_rn"))
+                .where(~F.col("_dup")).drop("_dup"))
+    else:
+        rows = rows.withColumn("_rn", F.row_number().over(wb))
     return rows, wb
 
 
@@ -84,79 +87,82 @@ def _fold_prefix(summ: DataFrame, keys: list[str], init: str, state: DataFrame |
     buckets (``frame="before"``), or of all buckets (``frame="all"``).
 
     A saved state per key, when given, stands before the first bucket.  The fold
-    uses running sums shifted by the key's mean; a history whose finite values
-    are all equal (min = max) is kept exact instead.
+    uses running sums shifted by a value near the key's level; a history whose
+    finite values are all equal (min = max) is kept exact instead.  The columns
+    are built in a few layered selects to keep the plan small.
     """
     wk = Window.partitionBy(*keys).orderBy(BUCKET)
-    s = summ
     if state is not None:
-        st = state.select(*keys,
-                          F.col("n").cast("long").alias("_s_n"),
+        st = state.select(*keys, F.col("n").cast("long").alias("_s_n"),
                           F.col("mean").cast("double").alias("_s_mean"),
                           F.col("m2").cast("double").alias("_s_m2"))
-        s = s.join(st, on=keys, how="left")
+        s = summ.join(st, on=keys, how="left")
     else:
-        s = (s.withColumn("_s_n", F.lit(None).cast("long"))
-             .withColumn("_s_mean", F.lit(None).cast("double"))
-             .withColumn("_s_m2", F.lit(None).cast("double")))
-    const = F.col("_rest_min") == F.col("_rest_max")
-    s = (s.withColumn("_rest_mean", F.when(const, F.col("_rest_min")).otherwise(F.col("_rest_mean")))
-         .withColumn("_rest_m2", F.when(const, F.lit(0.0)).otherwise(F.col("_rest_m2"))))
-    has_state = F.col("_s_n").isNotNull()
-    s = s.withColumn("_has_state", has_state)
-    s = s.withColumn("_is_first", F.row_number().over(wk) == 1)
-    # The bucket's first row: replaced by 0 when it is the key's first reading
+        s = summ.select("*", F.lit(None).cast("long").alias("_s_n"),
+                        F.lit(None).cast("double").alias("_s_mean"),
+                        F.lit(None).cast("double").alias("_s_m2"))
+    col = F.col
+    has_state = col("_s_n").isNotNull()
+    is_first = F.row_number().over(wk) == 1
+    const = col("_rest_min") == col("_rest_max")
+    # The bucket's first row is replaced by 0 when it is the key's first reading
     # under the default rule and there is no saved state to continue from.
-    zero_first = F.col("_is_first") & ~has_state & F.lit(init == "zero")
-    s = s.withColumn("_e", F.when(zero_first, F.lit(0.0)).otherwise(F.col("_e")))
+    s = s.select(*keys, BUCKET, "_rows", "_rest_n", "_rest_min", "_rest_max", "_rest_first", "_rest_bad",
+                 "_s_n", "_s_mean", "_s_m2",
+                 has_state.alias("_has_state"), is_first.alias("_is_first"),
+                 F.when(is_first & ~has_state & F.lit(init == "zero"), F.lit(0.0))
+                 .otherwise(col("_e")).alias("_e"),
+                 F.when(const, col("_rest_min")).otherwise(col("_rest_mean")).alias("_rest_mean"),
+                 F.when(const, F.lit(0.0)).otherwise(col("_rest_m2")).alias("_rest_m2"))
     e_fin = is_finite("_e")
-    n1, m1, q1 = add_one(F.col("_rest_n"), F.col("_rest_mean"), F.col("_rest_m2"), F.col("_e"))
-    s = (s.withColumn("_b_n", F.when(e_fin, n1).otherwise(F.col("_rest_n")))
-         .withColumn("_b_mean", F.when(e_fin, m1).otherwise(F.col("_rest_mean")))
-         .withColumn("_b_m2", F.when(e_fin, q1).otherwise(F.col("_rest_m2")))
-         .withColumn("_b_min", F.when(e_fin, F.least("_e", "_rest_min")).otherwise(F.col("_rest_min")))
-         .withColumn("_b_max", F.when(e_fin, F.greatest("_e", "_rest_max")).otherwise(F.col("_rest_max")))
-         .withColumn("_b_bad", F.col("_rest_bad") + F.when(e_fin, 0).otherwise(1)))
+    n1, m1, q1 = add_one(col("_rest_n"), col("_rest_mean"), col("_rest_m2"), col("_e"))
+    s = s.select("*",
+                 F.when(e_fin, n1).otherwise(col("_rest_n")).alias("_b_n"),
+                 F.when(e_fin, m1).otherwise(col("_rest_mean")).alias("_b_mean"),
+                 F.when(e_fin, q1).otherwise(col("_rest_m2")).alias("_b_m2"),
+                 F.when(e_fin, F.least("_e", "_rest_min")).otherwise(col("_rest_min")).alias("_b_min"),
+                 F.when(e_fin, F.greatest("_e", "_rest_max")).otherwise(col("_rest_max")).alias("_b_max"),
+                 (col("_rest_bad") + F.when(e_fin, 0).otherwise(1)).alias("_b_bad"),
+                 F.when(e_fin, 0).otherwise(1).cast("long").alias("_e_bad"))
 
     whole = wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    span = (wk.rowsBetween(Window.unboundedPreceding, -1) if frame == "before" else whole)
-    # Shift: the key's first finite value after its first reading (or the saved
-    # mean).  Near the key's level, so running sums stay small; an actual data
+    span = wk.rowsBetween(Window.unboundedPreceding, -1) if frame == "before" else whole
+    # Shift: the saved mean, else the key's first finite value after its first
+    # reading.  Near the key's level, so running sums stay small; an actual data
     # value, so integer-valued series fold without rounding.
-    first_rest = F.first("_rest_first", ignorenulls=True).over(whole)
-    s = s.withColumn("_c", F.coalesce(F.when(is_finite("_s_mean"), F.col("_s_mean")), first_rest,
-                                      F.lit(0.0)))
-    dev = F.coalesce(F.col("_b_mean") - F.col("_c"), F.lit(0.0))
-    s = (s.withColumn("_p_rows", F.coalesce(F.sum("_rows").over(span), F.lit(0)).cast("long"))
-         .withColumn("_p_bad", F.coalesce(F.sum("_b_bad").over(span), F.lit(0)).cast("long"))
-         .withColumn("_p_n", F.coalesce(F.sum("_b_n").over(span), F.lit(0)).cast("long"))
-         .withColumn("_p_s1", F.coalesce(F.sum(F.col("_b_n") * dev).over(span), F.lit(0.0)))
-         .withColumn("_p_s2", F.coalesce(F.sum(F.coalesce(F.col("_b_m2"), F.lit(0.0))
-                                                + F.col("_b_n") * dev * dev).over(span), F.lit(0.0)))
-         .withColumn("_p_min", F.min("_b_min").over(span))
-         .withColumn("_p_max", F.max("_b_max").over(span)))
-    pn = F.col("_p_n").cast("double")
-    exact = F.col("_p_min") == F.col("_p_max")
-    s = (s.withColumn("_p_mean", F.when(F.col("_p_n") == 0, F.lit(None).cast("double"))
-                      .when(exact, F.col("_p_min"))
-                      .otherwise(F.col("_c") + F.col("_p_s1") / pn))
-         .withColumn("_p_m2", F.when(F.col("_p_n") == 0, F.lit(None).cast("double"))
-                     .when(exact, F.lit(0.0))
-                     .otherwise(F.greatest(F.col("_p_s2") - F.col("_p_s1") * F.col("_p_s1") / pn,
-                                           F.lit(0.0)))))
+    shift = F.coalesce(F.when(is_finite("_s_mean"), col("_s_mean")),
+                       F.first("_rest_first", ignorenulls=True).over(whole), F.lit(0.0))
+    s = s.select("*", shift.alias("_c"))
+    dev = F.coalesce(col("_b_mean") - col("_c"), F.lit(0.0))
+    s = s.select("*",
+                 F.coalesce(F.sum("_rows").over(span), F.lit(0)).cast("long").alias("_p_rows"),
+                 F.coalesce(F.sum("_b_bad").over(span), F.lit(0)).cast("long").alias("_p_bad"),
+                 F.coalesce(F.sum("_b_n").over(span), F.lit(0)).cast("long").alias("_p_n"),
+                 F.coalesce(F.sum(col("_b_n") * dev).over(span), F.lit(0.0)).alias("_p_s1"),
+                 F.coalesce(F.sum(F.coalesce(col("_b_m2"), F.lit(0.0)) + col("_b_n") * dev * dev).over(span),
+                            F.lit(0.0)).alias("_p_s2"),
+                 F.min("_b_min").over(span).alias("_p_min"),
+                 F.max("_b_max").over(span).alias("_p_max"))
+    pn = col("_p_n").cast("double")
+    none = F.lit(None).cast("double")
+    exact = col("_p_min") == col("_p_max")
+    p_mean = (F.when(col("_p_n") == 0, none).when(exact, col("_p_min"))
+              .otherwise(col("_c") + col("_p_s1") / pn))
+    p_m2 = (F.when(col("_p_n") == 0, none).when(exact, F.lit(0.0))
+            .otherwise(F.greatest(col("_p_s2") - col("_p_s1") * col("_p_s1") / pn, F.lit(0.0))))
+    s = s.select(*keys, BUCKET, "_is_first", "_has_state", "_e", "_e_bad", "_p_rows", "_p_bad", "_p_n",
+                 "_s_n", "_s_mean", "_s_m2", p_mean.alias("_p_mean"), p_m2.alias("_p_m2"))
     # Put the saved state in front of the buckets.
-    st_bad = (has_state & (F.isnan("_s_m2") | F.isnan("_s_mean") | ~is_finite("_s_mean")
-                           | ~is_finite("_s_m2"))).cast("long")
-    sn, sm, sq = merge_moments(F.coalesce(F.col("_s_n"), F.lit(0)).cast("long"), F.col("_s_mean"),
-                               F.col("_s_m2"), F.col("_p_n"), F.col("_p_mean"), F.col("_p_m2"))
-    s = (s.withColumn("_p_rows", F.col("_p_rows") + F.coalesce(F.col("_s_n"), F.lit(0)))
-         .withColumn("_p_bad", F.col("_p_bad") + st_bad)
-         .withColumn("_p_mean", F.when(has_state, sm).otherwise(F.col("_p_mean")))
-         .withColumn("_p_m2", F.when(has_state, sq).otherwise(F.col("_p_m2")))
-         .withColumn("_p_n", F.when(has_state, sn).otherwise(F.col("_p_n"))))
-    return s.select(*keys, BUCKET, "_is_first", "_has_state", "_e",
-                    F.when(is_finite("_e"), 0).otherwise(1).cast("long").alias("_e_bad"),
-                    "_p_rows", "_p_bad", "_p_n", "_p_mean", "_p_m2")
+    hs = col("_has_state")
+    st_bad = (hs & ~(is_finite("_s_mean") & is_finite("_s_m2"))).cast("long")
+    sn, sm, sq = merge_moments(F.coalesce(col("_s_n"), F.lit(0)).cast("long"), col("_s_mean"),
+                               col("_s_m2"), col("_p_n"), col("_p_mean"), col("_p_m2"))
+    return s.select(*keys, BUCKET, "_is_first", "_has_state", "_e", "_e_bad",
+                    (col("_p_rows") + F.coalesce(col("_s_n"), F.lit(0))).alias("_p_rows"),
+                    (col("_p_bad") + st_bad).alias("_p_bad"),
+                    F.when(hs, sn).otherwise(col("_p_n")).alias("_p_n"),
+                    F.when(hs, sm).otherwise(col("_p_mean")).alias("_p_mean"),
+                    F.when(hs, sq).otherwise(col("_p_m2")).alias("_p_m2"))
 
 
 def _ratio(x: Column, n: Column, mean: Column, m2: Column, bad: Column) -> Column:
@@ -196,18 +202,21 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
     rest = F.when(F.col("_rn") > 1, F.col("_x"))
     rest_fin = F.when((F.col("_rn") > 1) & is_finite("_x"), F.col("_x"))
     frame = wb.rowsBetween(Window.unboundedPreceding, -1)
+    # One window pass: every running aggregate shares the frame.
+    rows = rows.select(
+        "*",
+        F.count(rest_fin).over(frame).alias("_l_n"),
+        F.min(rest_fin).over(frame).alias("_l_min"),
+        F.max(rest_fin).over(frame).alias("_l_max"),
+        F.avg(rest_fin).over(frame).alias("_l_avg"),
+        F.var_pop(rest_fin).over(frame).alias("_l_var"),
+        F.sum(F.when(rest.isNotNull() & ~is_finite(rest), 1).otherwise(0)).over(frame).alias("_l_bad"))
     # A constant history keeps its value as the exact mean and 0 as m2, as the
     # running update does; sum / count could round away from the value.
-    rows = (rows.withColumn("_l_n", F.count(rest_fin).over(frame))
-            .withColumn("_l_min", F.min(rest_fin).over(frame))
-            .withColumn("_l_max", F.max(rest_fin).over(frame))
-            .withColumn("_l_const", F.col("_l_min") == F.col("_l_max"))
-            .withColumn("_l_mean", F.when(F.col("_l_const"), F.col("_l_min"))
-                        .otherwise(F.avg(rest_fin).over(frame)))
-            .withColumn("_l_m2", F.when(F.col("_l_const"), F.lit(0.0))
-                        .otherwise(F.var_pop(rest_fin).over(frame) * F.col("_l_n")))
-            .withColumn("_l_bad", F.coalesce(F.sum(F.when(rest.isNotNull() & ~is_finite(rest), 1)
-                                                   .otherwise(0)).over(frame), F.lit(0)).cast("long")))
+    const = F.col("_l_min") == F.col("_l_max")
+    rows = rows.select("*", F.when(const, F.col("_l_min")).otherwise(F.col("_l_avg")).alias("_l_mean"),
+                       F.when(const, F.lit(0.0)).otherwise(F.col("_l_var") * F.col("_l_n")).alias("_l_m2"),
+                       F.coalesce(F.col("_l_bad"), F.lit(0)).cast("long").alias("_l_bad_n"))
     out = rows.join(prefix, on=[*keys, BUCKET], how="inner")
 
     later = F.col("_rn") > 1
@@ -221,20 +230,18 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
     zero = F.lit(0)
     l_n = F.when(later, F.col("_l_n")).otherwise(zero).cast("long")
     n, mean, m2 = merge_moments(h_n.cast("long"), h_mean, h_m2, l_n, F.col("_l_mean"), F.col("_l_m2"))
-    bad = (F.col("_p_bad") + F.when(later, F.col("_e_bad") + F.col("_l_bad")).otherwise(zero))
+    bad = (F.col("_p_bad") + F.when(later, F.col("_e_bad") + F.col("_l_bad_n")).otherwise(zero))
     n_before = (F.col("_p_rows") + F.col("_rn") - 1).cast("long")
 
     key_first = (F.col("_rn") == 1) & F.col("_is_first") & ~F.col("_has_state")
     first_ratio = F.lit(0.0) if init == "zero" else F.lit(None).cast("double")
     ratio = F.when(key_first, first_ratio).otherwise(_ratio(F.col("_x"), n, mean, m2, bad))
-    out = (out.withColumn("stdev_ratio", ratio)
-           .withColumn("n_before", n_before)
-           .withColumn("is_outlier", F.coalesce(F.col("stdev_ratio") >= F.lit(float(threshold)),
-                                                F.lit(False))
-                       & (F.col("n_before") >= F.lit(int(min_history))))
-           .withColumn(value, F.col("_x")))
-    internal = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*internal)
+    passthrough = [c for c in df.columns if c != value]
+    out = out.select(*passthrough, F.col("_x").alias(value), ratio.alias("stdev_ratio"),
+                     n_before.alias("n_before"))
+    flag = (F.coalesce(F.col("stdev_ratio") >= F.lit(float(threshold)), F.lit(False))
+            & (F.col("n_before") >= F.lit(int(min_history))))
+    return out.select(*passthrough, value, "stdev_ratio", flag.alias("is_outlier"), "n_before")
 
 
 def filter_outliers(scored: DataFrame) -> DataFrame:

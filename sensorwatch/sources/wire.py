@@ -51,26 +51,34 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
     if on_error not in ("keep", "drop", "fail"):
         raise ValueError("on_error must be keep, drop or fail")
     key_text = F.col("key").cast("string")
-    df = (messages.withColumn("_v", F.expr("try_parse_json(cast(value as string))"))
-          .withColumn("_parsed_ok", F.col("_v").isNotNull())
-          .withColumn("_obj", F.expr("try_variant_get(_v, '$', 'map<string,variant>')")))
-    fields = F.col("_obj")
-    k_ts, k_val = _kind(fields["timestamp"]), _kind(fields["value"])
-    k_id, k_pid = _kind(fields["id"]), _kind(fields["producerId"])
+    # Each expensive step (parse, field lookup, type name) is its own column,
+    # computed once per record; the checks below only read those columns.
+    df = messages.withColumn("_obj", F.expr(
+        "try_variant_get(try_parse_json(cast(value as string)), '$', 'map<string,variant>')"))
+    df = df.select("*",
+                   F.col("_obj").isNotNull().alias("_is_obj"),
+                   F.size(F.array_except(F.map_keys("_obj"),
+                                         F.array(*[F.lit(f) for f in READING_FIELDS]))).alias("_unknown"),
+                   *[_kind(F.col("_obj")[f]).alias(f"_k_{f}") for f in READING_FIELDS],
+                   *[F.expr(f"variant_get(_obj['{f}'], '$', 'string')").alias(f"_s_{f}")
+                     for f in ("value", "id", "producerId")],
+                   F.expr("try_variant_get(_obj['value'], '$', 'double')").alias("_d_value"),
+                   F.expr("try_variant_get(_obj['timestamp'], '$', 'bigint')").alias("_l_timestamp"),
+                   is_uuid_text(key_text).alias("_key_ok"))
+    df = df.drop("_obj")
+    k_ts, k_val = F.col("_k_timestamp"), F.col("_k_value")
+    k_id, k_pid = F.col("_k_id"), F.col("_k_producerId")
 
     def uuid_field_ok(kind: Column, name: str) -> Column:
-        return (kind.isNull() | (kind == "VOID")
-                | ((kind == "STRING") & is_uuid_text(F.expr(f"variant_get(_obj['{name}'], '$', 'string')"))))
+        return kind.isNull() | (kind == "VOID") | ((kind == "STRING") & is_uuid_text(F.col(f"_s_{name}")))
 
-    val_text = F.expr("variant_get(_obj['value'], '$', 'string')")
-    unknown = F.size(F.array_except(F.map_keys(fields), F.array(*[F.lit(f) for f in READING_FIELDS])))
+    val_text = F.col("_s_value")
     error = (F.when(F.col("key").isNull(), F.lit("null key"))
-             .when(~is_uuid_text(key_text), F.lit("key is not a UUID"))
+             .when(~F.col("_key_ok"), F.lit("key is not a UUID"))
              .when(F.col("value").isNull(), F.lit("null payload"))
              .when(F.length(F.col("value")) == 0, F.lit("empty payload"))
-             .when(~F.col("_parsed_ok"), F.lit("malformed JSON or repeated field"))
-             .when(fields.isNull(), F.lit("payload is not a JSON object"))
-             .when(unknown > 0, F.lit("unknown field"))
+             .when(~F.col("_is_obj"), F.lit("not one JSON object (malformed, repeated field or other value)"))
+             .when(F.col("_unknown") > 0, F.lit("unknown field"))
              .when(~uuid_field_ok(k_id, "id"), F.lit("id is not a UUID"))
              .when(~uuid_field_ok(k_pid, "producerId"), F.lit("producerId is not a UUID"))
              .when(~(k_ts.isNull() | (k_ts == "VOID") | k_ts.isin(*_INTEGER_TYPES)),
@@ -82,19 +90,13 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
     ok = F.col("error").isNull()
     value = (F.when(k_val.isNull() | (k_val == "VOID"), F.lit(0.0))
              .when(k_val == "STRING", val_text.cast("double"))
-             .otherwise(F.expr("variant_get(_obj['value'], '$', 'double')")))
-    ts = F.when(k_ts.isin(*_INTEGER_TYPES),
-                F.timestamp_millis(F.expr("variant_get(_obj['timestamp'], '$', 'bigint')")))
-    df = (df.withColumn("sensor_id", F.when(ok, F.lower(key_text)))
-          .withColumn("reading_id", F.when(ok & (k_id == "STRING"),
-                                           F.lower(F.expr("variant_get(_obj['id'], '$', 'string')"))))
-          .withColumn("producer_id", F.when(ok & (k_pid == "STRING"),
-                                            F.lower(F.expr("variant_get(_obj['producerId'], '$', 'string')"))))
-          .withColumn("ts", F.when(ok, ts))
-          .withColumn("value_decoded", F.when(ok, value)))
+             .otherwise(F.col("_d_value")))
+    ts = F.when(k_ts.isin(*_INTEGER_TYPES), F.timestamp_millis(F.col("_l_timestamp")))
     out = df.select(*[c for c in messages.columns if c != "value"], F.col("value").alias("payload"),
-                    "sensor_id", "reading_id", "producer_id", "ts",
-                    F.col("value_decoded").alias("value"), "error")
+                    F.when(ok, F.lower(key_text)).alias("sensor_id"),
+                    F.when(ok & (k_id == "STRING"), F.lower("_s_id")).alias("reading_id"),
+                    F.when(ok & (k_pid == "STRING"), F.lower("_s_producerId")).alias("producer_id"),
+                    F.when(ok, ts).alias("ts"), F.when(ok, value).alias("value"), "error")
     if on_error == "drop":
         out = out.where(F.col("error").isNull())
     elif on_error == "fail":
