@@ -22,11 +22,11 @@ from sensorwatch.plans.sizing import join_small
 BOM = "\ufeff"  # byte-order mark
 REQUIRED = ("time", "site", "use")
 
-# A comma that is followed by an even number of double quotes up to the end of
-# the line lies outside any quoted cell.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A complete quoted cell.
-_QUOTED = r'"(?:[^"]|"")*"'
+# Separator put in place of the commas between cells (the ASCII unit
+# separator, not expected in text).
+_SEP = "\u001f"
+# Marker put around a line while it is split (the ASCII record separator).
+_EDGE = "\u001e"
 
 
 def clean_line(c: Column) -> Column:
@@ -34,22 +34,36 @@ def clean_line(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, f"^{BOM}", ""), r"\r$", "")
 
 
-def split_cells(c: Column) -> Column:
-    """Cells of a CSV line: quotes removed, ``""`` read as ``"``; empty -> null."""
-    raw = F.split(c, _SPLIT, -1)
+def _split_text(c: Column) -> Column:
+    """Cells of a CSV line as text, quotes resolved.
+
+    Splitting at every double quote leaves the text outside quotes at even
+    positions and the text inside quotes at odd ones; an empty outside piece
+    between two quoted pieces is an escaped quote (``""``).  The line is
+    bracketed with a marker first, so the first and last outside pieces are
+    never empty.  Commas outside quotes become separators, and the line is
+    split again at them.  Every step is linear in the line, however long a
+    cell is.
+    """
+    parts = F.split(F.concat(F.lit(_EDGE), c, F.lit(_EDGE)), '"', -1)
 
-    def unquote(x: Column) -> Column:
-        inner = F.when(x.rlike(r'^".*"$') & (F.length(x) >= 2),
-                       F.regexp_replace(F.substring(x, 2, F.length(x) - 2), '""', '"')).otherwise(x)
-        return F.when(F.length(inner) > 0, inner)
+    def piece(p: Column, i: Column) -> Column:
+        return (F.when(i % 2 == 1, p)
+                .when(F.length(p) == 0, F.lit('"'))
+                .otherwise(F.translate(p, ",", _SEP)))
 
-    return F.transform(raw, unquote)
+    joined = F.translate(F.array_join(F.transform(parts, piece), ""), _EDGE, "")
+    return F.split(joined, _SEP, -1)
+
+
+def split_cells(c: Column) -> Column:
+    """Cells of a CSV line: quotes removed, ``""`` read as ``"``; empty -> null."""
+    return F.transform(_split_text(c), lambda x: F.when(F.length(x) > 0, x))
 
 
 def cell_count(c: Column) -> Column:
-    """Number of cells on a line: commas outside quotes, plus one."""
-    bare = F.regexp_replace(c, _QUOTED, "")
-    return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
+    """Number of cells on a line."""
+    return F.size(_split_text(c)).cast("int")
 
 
 def lines(df: DataFrame) -> DataFrame:
@@ -138,7 +152,7 @@ def ingest(df: DataFrame, metrics: Sequence[str] = METRICS,
         return F.when((pos > 0) & (pos <= F.size("cells")), F.element_at("cells", pos.cast("int")))
 
     d = d.select("file_name", "line_no", "cells", "columns",
-                 F.trim(cell_at("site")).alias("site"),
+                 F.when(F.length(F.trim(cell_at("site"))) > 0, F.trim(cell_at("site"))).alias("site"),
                  from_epoch_seconds_text(cell_at("time")).alias("ts"))
     long = d.select("file_name", "line_no", "site", "ts", "cells",
                     F.posexplode("columns").alias("pos", "metric")).where(F.col("metric").isin(*metrics))

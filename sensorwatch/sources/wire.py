@@ -52,19 +52,23 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
         raise ValueError("on_error must be keep, drop or fail")
     key_text = F.col("key").cast("string")
     # Each expensive step (parse, field lookup, type name) is its own column,
-    # computed once per record; the checks below only read those columns.
-    df = messages.withColumn("_obj", F.expr(
-        "try_variant_get(try_parse_json(cast(value as string)), '$', 'map<string,variant>')"))
-    df = df.select("*",
-                   F.col("_obj").isNotNull().alias("_is_obj"),
-                   F.size(F.array_except(F.map_keys("_obj"),
-                                         F.array(*[F.lit(f) for f in READING_FIELDS]))).alias("_unknown"),
-                   *[_kind(F.col("_obj")[f]).alias(f"_k_{f}") for f in READING_FIELDS],
-                   *[F.expr(f"variant_get(_obj['{f}'], '$', 'string')").alias(f"_s_{f}")
-                     for f in ("value", "id", "producerId")],
-                   F.expr("try_variant_get(_obj['value'], '$', 'double')").alias("_d_value"),
-                   F.expr("try_variant_get(_obj['timestamp'], '$', 'bigint')").alias("_l_timestamp"),
-                   is_uuid_text(key_text).alias("_key_ok"))
+    # computed once per record; the checks below only read those columns.  The
+    # parsed object comes out of a one-row generator: the optimizer cannot push
+    # a later filter (such as "valid records only") below it, which would
+    # otherwise inline the parse into the filter once per reference.
+    parsed = F.expr("try_variant_get(try_parse_json(cast(value as string)), '$', 'map<string,variant>')")
+    df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_obj")))))
+    facts = [F.col("_obj").isNotNull().alias("_is_obj"),
+             F.size(F.array_except(F.map_keys("_obj"),
+                                   F.array(*[F.lit(f) for f in READING_FIELDS]))).alias("_unknown"),
+             *[_kind(F.col("_obj")[f]).alias(f"_k_{f}") for f in READING_FIELDS],
+             *[F.expr(f"variant_get(_obj['{f}'], '$', 'string')").alias(f"_s_{f}")
+               for f in ("value", "id", "producerId")],
+             F.expr("try_variant_get(_obj['value'], '$', 'double')").alias("_d_value"),
+             F.expr("try_variant_get(_obj['timestamp'], '$', 'bigint')").alias("_l_timestamp"),
+             is_uuid_text(key_text).alias("_key_ok")]
+    # The field facts come out of a second one-row generator for the same reason.
+    df = df.select("*", F.inline(F.array(F.struct(*facts))))
     df = df.drop("_obj")
     k_ts, k_val = F.col("_k_timestamp"), F.col("_k_value")
     k_id, k_pid = F.col("_k_id"), F.col("_k_producerId")

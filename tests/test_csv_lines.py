@@ -68,3 +68,14 @@ def test_ingest(lines):
     assert ("a.csv", 4, "gen", 0.2, "site-aaaaaaaaaaaa", False) in got
     assert ("a.csv", 6, "use", 1.0, "site-aaaaaaaaaaaa", True) in got  # time not epoch seconds
     assert len([g for g in got if g[1] in (2, 5)]) == 2  # the repeat stays
+
+
+def test_very_long_quoted_cell(spark):
+    # A made-up export line whose note is tens of KB with commas and quotes.
+    note = ('x, "y" ' * 8000).strip()
+    quoted = '"' + note.replace('"', '""') + '"'
+    df = spark.createDataFrame([("c.csv", 1, "time,site,use,note"), ("c.csv", 2, f"1,site-c,0.5,{quoted}")],
+                               "file_name string, line_no long, line string")
+    cells = {r.col: r.cell for r in csv_lines.parse(df).collect()}
+    assert cells["note"] == note and cells["use"] == "0.5"
+    assert csv_lines.ragged(df).count() == 0
