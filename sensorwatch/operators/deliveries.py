@@ -51,8 +51,11 @@ def partition_ranges(messages: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
-    """Holes between consecutive stored offsets of each topic partition."""
-    offs = messages.select("topic", "partition", "offset").dropDuplicates()
+    """Holes between consecutive stored offsets of each topic partition.
+
+    A repeated offset has itself as its previous offset and is never a gap,
+    so no deduplication pass is needed."""
+    offs = messages.select("topic", "partition", "offset")
     prev = ordered_previous(offs, ["topic", "partition"], "offset", ["offset"], span=span)
     return (prev.where(F.col("offset") > F.col("prev_offset") + 1)
             .select("topic", "partition", F.col("prev_offset").alias("gap_after"),

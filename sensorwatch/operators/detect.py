@@ -167,7 +167,7 @@ def _fold_prefix(summ: DataFrame, keys: list[str], init: str, state: DataFrame |
 
 def _ratio(x: Column, n: Column, mean: Column, m2: Column, bad: Column) -> Column:
     """|x - mean| / sqrt(m2 / n) with the detector's rules for the edge cases."""
-    sd = F.sqrt(F.greatest(m2, F.lit(0.0)) / n.cast("double"))
+    sd = F.sqrt(F.greatest(m2, F.lit(0.0)) / F.greatest(n, F.lit(1)).cast("double"))
     return (F.when(F.isnan(x), F.lit(None).cast("double"))
             .when(bad > 0, F.lit(None).cast("double"))
             .when(n == 0, F.lit(None).cast("double"))
@@ -219,28 +219,33 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
                        F.coalesce(F.col("_l_bad"), F.lit(0)).cast("long").alias("_l_bad_n"))
     out = rows.join(prefix, on=[*keys, BUCKET], how="inner")
 
-    later = F.col("_rn") > 1
+    col = F.col
+    later = col("_rn") > 1
     e_fin = is_finite("_e")
     # History of a later row: earlier buckets, then the bucket's first row, then
-    # the rows of the bucket before it.
-    n1, m1, q1 = add_one(F.col("_p_n"), F.col("_p_mean"), F.col("_p_m2"), F.col("_e"))
-    h_n = F.when(later & e_fin, n1).otherwise(F.col("_p_n"))
-    h_mean = F.when(later & e_fin, m1).otherwise(F.col("_p_mean"))
-    h_m2 = F.when(later & e_fin, q1).otherwise(F.col("_p_m2"))
-    zero = F.lit(0)
-    l_n = F.when(later, F.col("_l_n")).otherwise(zero).cast("long")
-    n, mean, m2 = merge_moments(h_n.cast("long"), h_mean, h_m2, l_n, F.col("_l_mean"), F.col("_l_m2"))
-    bad = (F.col("_p_bad") + F.when(later, F.col("_e_bad") + F.col("_l_bad_n")).otherwise(zero))
-    n_before = (F.col("_p_rows") + F.col("_rn") - 1).cast("long")
-
-    key_first = (F.col("_rn") == 1) & F.col("_is_first") & ~F.col("_has_state")
+    # the rows of the bucket before it.  Each stage is its own projection, so
+    # no expression is copied into the next one.
+    n1, m1, q1 = add_one(col("_p_n"), col("_p_mean"), col("_p_m2"), col("_e"))
+    with_e = later & e_fin
+    out = out.select(
+        "*",
+        F.when(with_e, n1).otherwise(col("_p_n")).cast("long").alias("_h_n"),
+        F.when(with_e, m1).otherwise(col("_p_mean")).alias("_h_mean"),
+        F.when(with_e, q1).otherwise(col("_p_m2")).alias("_h_m2"),
+        F.when(later, col("_l_n")).otherwise(F.lit(0)).cast("long").alias("_ll_n"),
+        (col("_p_bad") + F.when(later, col("_e_bad") + col("_l_bad_n")).otherwise(F.lit(0))).alias("_bad"),
+        (col("_p_rows") + col("_rn") - 1).cast("long").alias("n_before"),
+        ((col("_rn") == 1) & col("_is_first") & ~col("_has_state")).alias("_key_first"))
+    n, mean, m2 = merge_moments(col("_h_n"), col("_h_mean"), col("_h_m2"),
+                                col("_ll_n"), col("_l_mean"), col("_l_m2"))
+    out = out.select("*", n.alias("_n"), mean.alias("_mean"), m2.alias("_m2"))
     first_ratio = F.lit(0.0) if init == "zero" else F.lit(None).cast("double")
-    ratio = F.when(key_first, first_ratio).otherwise(_ratio(F.col("_x"), n, mean, m2, bad))
+    ratio = F.when(col("_key_first"), first_ratio).otherwise(
+        _ratio(col("_x"), col("_n"), col("_mean"), col("_m2"), col("_bad")))
     passthrough = [c for c in df.columns if c != value]
-    out = out.select(*passthrough, F.col("_x").alias(value), ratio.alias("stdev_ratio"),
-                     n_before.alias("n_before"))
-    flag = (F.coalesce(F.col("stdev_ratio") >= F.lit(float(threshold)), F.lit(False))
-            & (F.col("n_before") >= F.lit(int(min_history))))
+    out = out.select(*passthrough, col("_x").alias(value), ratio.alias("stdev_ratio"), "n_before")
+    flag = (F.coalesce(col("stdev_ratio") >= F.lit(float(threshold)), F.lit(False))
+            & (col("n_before") >= F.lit(int(min_history))))
     return out.select(*passthrough, value, "stdev_ratio", flag.alias("is_outlier"), "n_before")
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from sensorwatch.functions.numbers import is_finite, is_infinite
 from sensorwatch.plans.ordered import DEFAULT_SPAN, ordered_previous, ordered_prior_max
+from sensorwatch.plans.sizing import join_small
+from sensorwatch.plans.sessions import TARGET_ROWS, gaps_between_sessions, sessionize
 
 KEY = ["sensor_id", "metric"]
-DAY_MICROS = 86_400_000_000
 
 
 def distinct_readings(readings: DataFrame, id_col: str = "reading_id") -> DataFrame:
@@ -23,10 +24,6 @@ def distinct_readings(readings: DataFrame, id_col: str = "reading_id") -> DataFr
     return readings.dropDuplicates([id_col])
 
 
-def _day_bucket(ts: str = "ts"):
-    return F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("long")
-
-
 def invalid_values(readings: DataFrame) -> DataFrame:
     """Per key: readings, and those that are null, NaN, infinite or exactly 0."""
     v = F.col("value")
@@ -51,14 +48,16 @@ def poisoned(readings: DataFrame) -> DataFrame:
     after the key's first reading, and how many readings followed it.
 
     Only the key's first seq is needed per key (a grouped min); the candidate
-    rows are the non-finite ones, a small subset.
+    rows are the non-finite ones, a small subset.  The poisoned keys (one row
+    each) are broadcast after a size check to count the readings after them,
+    so the readings are never shuffled by key.
     """
     x = F.coalesce(F.col("value"), F.lit(0.0))
     first = readings.groupBy(*KEY).agg(F.min("seq").alias("_first_seq"))
     bad = readings.where(~is_finite(x)).select(*KEY, "seq")
     hit = (bad.join(first, on=KEY).where(F.col("seq") > F.col("_first_seq"))
            .groupBy(*KEY).agg(F.min("seq").alias("poisoned_seq")))
-    after = (readings.select(*KEY, "seq").join(hit, on=KEY)
+    after = (join_small(readings.select(*KEY, "seq"), hit, on=KEY)
              .groupBy(*KEY, "poisoned_seq")
              .agg(F.count(F.when(F.col("seq") > F.col("poisoned_seq"), 1)).alias("readings_after")))
     return after.select(*KEY, "poisoned_seq", "readings_after")
@@ -98,28 +97,32 @@ def silent(readings: DataFrame, quiet_ms: int = 6 * 3_600_000) -> DataFrame:
             .select(*KEY, "last_ts", "silent_ms"))
 
 
-def gaps(readings: DataFrame, limit_ms: int = 3_600_000) -> DataFrame:
-    """Gaps longer than ``limit_ms`` between consecutive distinct ts of a key."""
-    points = readings.where(F.col("ts").isNotNull()).select(*KEY, "ts").dropDuplicates()
-    prev = ordered_previous(points, KEY, "ts", ["ts"], bucket=_day_bucket())
-    ms = F.unix_millis("ts") - F.unix_millis("prev_ts")
-    return (prev.withColumn("gap_ms", ms).where(F.col("gap_ms") > limit_ms)
-            .select(*KEY, F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_ms"))
-
+def gaps(readings: DataFrame, limit_ms: int = 3_600_000, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Gaps longer than ``limit_ms`` between consecutive distinct ts of a key.
 
-def sessions(readings: DataFrame, gap: str = "30 minutes", key: str = "sensor_id") -> DataFrame:
-    """Sessions of activity per sensor: a gap longer than ``gap`` starts a new one.
-
-    ``session_window`` merges sessions map-side before the shuffle, so a busy
-    sensor sends a few partial sessions per task rather than its readings.  One
-    microsecond is added so that a gap of exactly ``gap`` stays in the session.
+    They are exactly the spaces between the key's sessions with that gap, and
+    sessions are found bucket by bucket (see :mod:`sensorwatch.plans.sessions`).
     """
-    r = readings.where(F.col("ts").isNotNull())
-    w = F.session_window("ts", f"{gap} 1 microsecond")
-    return (r.groupBy(key, w.alias("w"))
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("readings"))
-            .select(key, "session_start", "session_end", "readings"))
+    s = sessionize(readings, KEY, "ts", limit_ms * 1000, target_rows)
+    g = gaps_between_sessions(s, KEY)
+    return g.withColumn("gap_ms", F.unix_millis("gap_end") - F.unix_millis("gap_start"))
+
+
+def sessions(readings: DataFrame, gap: str = "30 minutes", key: str = "sensor_id",
+             gap_ms: int | None = None, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Sessions of activity per sensor: a gap longer than ``gap`` (30 minutes;
+    or ``gap_ms``) starts a new one.  A gap of exactly that length stays in the
+    session."""
+    ms = gap_ms if gap_ms is not None else _duration_ms(gap)
+    s = sessionize(readings, key, "ts", ms * 1000, target_rows)
+    return s.select(key, "session_start", "session_end", F.col("rows").alias("readings"))
+
+
+def _duration_ms(text: str) -> int:
+    """Milliseconds of a duration such as "30 minutes" or "1 hour"."""
+    amount, unit = text.split()
+    per = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    return int(float(amount) * per[unit.rstrip("s")])
 
 
 def inventory(readings: DataFrame, profiles: DataFrame) -> DataFrame:
