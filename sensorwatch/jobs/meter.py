@@ -47,6 +47,23 @@ def keep_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
     return _numeric_cells(spark, folder)
 
 
+# DuckDB statement of keep_numeric_cells: the cell grammar, then a cast of the
+# trimmed text (signed NaN and Infinity spelled out).
+KEEP_NUMERIC_CELLS_SQL = f"""
+WITH m AS ({MELT_METRICS_SQL}),
+t AS (
+  SELECT *, trim(raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS tr FROM m
+  WHERE regexp_full_match(raw, '^\\s*[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\\s*$')
+)
+SELECT row_id, site, time, metric,
+       CASE WHEN regexp_replace(tr, '^[+-]', '') = 'NaN' THEN 'NaN'::DOUBLE
+            WHEN tr = '-Infinity' THEN '-Infinity'::DOUBLE
+            WHEN regexp_replace(tr, '^[+-]', '') = 'Infinity' THEN 'Infinity'::DOUBLE
+            ELSE CAST(tr AS DOUBLE) END AS value
+FROM t
+"""
+
+
 def assemble_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric meter cells as readings with a stable id, ts and sensor."""
     return meter.to_readings(_numeric_cells(spark, folder), sensor="site", order=["row_id"], ts="time")
@@ -61,6 +78,12 @@ def scale_by_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return meter.augment(_use_cells(spark, folder), tables.profiles(spark, folder), noise_sd=0.0)
 
 
+SCALE_BY_PROFILES_SQL = f"""
+SELECT c.row_id, c.metric, p.sensor_id, p.scale, c.value * p.scale AS value
+FROM ({KEEP_NUMERIC_CELLS_SQL}) c CROSS JOIN profiles p WHERE c.metric = 'use'
+"""
+
+
 def augment_with_noise(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Every numeric use cell times every profile's scale plus N(0, 1) noise."""
     return meter.augment(_use_cells(spark, folder), tables.profiles(spark, folder), noise_sd=1.0,
@@ -73,6 +96,15 @@ def meter_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
     return meter.cell_summary(cells, ["site", "metric"])
 
 
+METER_METRIC_SUMMARY_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (row_id, metric) * FROM ({KEEP_NUMERIC_CELLS_SQL})),
+f AS (SELECT *, CASE WHEN NOT isnan(value) AND NOT isinf(value) THEN value END AS fv FROM c)
+SELECT site, metric, count(*) AS cells, count(fv) AS finite, min(fv) AS min_value, max(fv) AS max_value,
+       avg(fv) AS mean_value
+FROM f GROUP BY ALL
+"""
+
+
 def wide_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Meter rows exported more than once."""
     return meter.repeated_rows(tables.meter_wide(spark, folder))

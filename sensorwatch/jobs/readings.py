@@ -143,6 +143,15 @@ def sensor_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return quality.inventory(_distinct(spark, folder), tables.profiles(spark, folder))
 
 
+SENSOR_INVENTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM readings)
+SELECT sensor_id, list_sort(list_distinct(list(metric))) AS metrics, count(*) AS readings,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       sensor_id IN (SELECT sensor_id FROM profiles) AS has_profile
+FROM d GROUP BY sensor_id
+"""
+
+
 def skewed_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors carrying at least 1% of all distinct readings."""
     return quality.skewed(_distinct(spark, folder), 0.01)

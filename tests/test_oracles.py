@@ -41,6 +41,10 @@ CASES = [
     (meter.melt_metrics, meter.MELT_METRICS_SQL),
     (meter.wide_repeated_rows, meter.WIDE_REPEATED_ROWS_SQL),
     (meter.csv_duplicate_lines, meter.CSV_DUPLICATE_LINES_SQL),
+    (meter.keep_numeric_cells, meter.KEEP_NUMERIC_CELLS_SQL),
+    (meter.scale_by_profiles, meter.SCALE_BY_PROFILES_SQL),
+    (meter.meter_metric_summary, meter.METER_METRIC_SUMMARY_SQL),
+    (readings.sensor_inventory, readings.SENSOR_INVENTORY_SQL),
 ]
 
 
