@@ -197,8 +197,9 @@ def csv_to_alerts_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     picks one of eight partitions and offsets follow (file, line) order.
     """
     out = run_folder(spark, "csv_to_alerts_end_to_end")
-    msgs = replay_messages(tables.meter_lines(spark, folder), tables.profiles(spark, folder))
-    files = msgs.select("file_name").distinct()
+    lines = tables.meter_lines(spark, folder)
+    msgs = replay_messages(lines, tables.profiles(spark, folder))
+    files = lines.select("file_name").distinct()
     files = files.withColumn("_file_no", F.row_number().over(Window.orderBy("file_name")) - 1)
     placed = (join_small(msgs, files, on="file_name")
               .withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(8)).cast("int"))
@@ -209,6 +210,8 @@ def csv_to_alerts_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_written_messages(spark, f"{out}/topics")
     valid = readings_from_messages(decode_readings(stored))
     flagged = keep_flagged(score(valid, key="sensor_id", order=["offset", "partition"]))
-    write_messages(encode_alerts(to_alerts(flagged)), f"{out}/alerts")
-    return flagged.select("partition", "offset", "reading_id", "sensor_id", "producer_id", "ts", "value",
-                          "stdev_ratio")
+    flagged.select("partition", "offset", "reading_id", "sensor_id", "producer_id", "ts", "value",
+                   "stdev_ratio").write.mode("overwrite").parquet(f"{out}/flagged")
+    written = spark.read.parquet(f"{out}/flagged")
+    write_messages(encode_alerts(to_alerts(written)), f"{out}/alerts")
+    return written
