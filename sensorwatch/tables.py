@@ -8,7 +8,6 @@ pushed into the scan by Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLES = ("readings", "messages", "meter_wide", "meter_lines", "profiles", "sensor_state")
 
@@ -51,21 +50,3 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_state(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "sensor_state")
-
-
-def events_as_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The generic ``events`` table seen as readings: user_id is the sensor.
-
-    event_id gives both the reading id and the arrival order; event_type is the
-    metric.  ``ts`` is stored without a zone and is read as UTC.
-    """
-    ev = load(spark, folder, "events")
-    return ev.select(
-        F.col("event_id").cast("string").alias("reading_id"),
-        F.col("user_id").cast("string").alias("sensor_id"),
-        F.col("user_id").cast("string").alias("producer_id"),
-        F.col("event_type").alias("metric"),
-        F.col("ts").cast("timestamp").alias("ts"),
-        F.col("value").cast("double").alias("value"),
-        F.col("event_id").cast("long").alias("seq"),
-    )
