@@ -140,48 +140,54 @@ def score_stream(df: DataFrame, key: Sequence[str] | str = ("sensor_id", "metric
     out_names = [f.name for f in out_schema.fields]
 
     def fn(key_values, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = [p for p in pdfs]
-        batch = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols + ["_x"])
+        parts = list(pdfs)
+        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         if state.exists:
             n0, mean0, m20, bad0, rows0, last = state.get
         else:
             n0, mean0, m20, bad0, rows0, last = 0, 0.0, 0.0, 0, 0, None
-        batch = batch.sort_values([order] + ids, kind="stable")
+        # Work on numpy arrays: one sort, masks for copies and late rows, and
+        # a single output frame, so the per-key cost stays small.
+        pos = batch[order].to_numpy()
         if ids:
-            batch = batch.drop_duplicates(subset=ids, keep="first")
-        if last is not None:
-            late_mask = batch[order].to_numpy() <= last
+            rid = batch[ids[0]].to_numpy()
+            idx = np.lexsort((rid, pos))
+            rid = rid[idx]
+            keep = np.ones(len(idx), dtype=bool)
+            keep[1:] = rid[1:] != rid[:-1]
+            idx = idx[keep]
         else:
-            late_mask = np.zeros(len(batch), dtype=bool)
-        late = batch[late_mask]
-        fresh = batch[~late_mask]
-        x = fresh["_x"].to_numpy(dtype=float)
+            idx = np.argsort(pos, kind="stable")
+        pos = pos[idx]
+        late_mask = pos <= last if last is not None else np.zeros(len(idx), dtype=bool)
+        fresh_idx, late_idx = idx[~late_mask], idx[late_mask]
+        x = batch["_x"].to_numpy(dtype=float)
+        xf = x[fresh_idx]
         st = (int(n0), float(mean0), float(m20), int(bad0), int(rows0))
-        h = _history(x, first_zero, st)
+        h = _history(xf, first_zero, st)
         h["first_zero"] = first_zero
-        key_first = np.zeros(len(x), dtype=bool)
-        if rows0 == 0 and len(x):
+        key_first = np.zeros(len(xf), dtype=bool)
+        if rows0 == 0 and len(xf):
             key_first[0] = True
-        r = _ratios(x, h, key_first, init)
+        r = _ratios(xf, h, key_first, init)
         n_before = h["rows_before"].astype(np.int64)
-        out = fresh.copy()
-        out["_x_nan"] = np.isnan(x)
-        out["stdev_ratio"] = r
-        out["is_outlier"] = (np.nan_to_num(r, nan=-1.0) >= threshold) & (n_before >= min_history)
-        out["n_before"] = n_before
-        out["status"] = STATUS_SCORED
-        if len(late):
-            lo = late.copy()
-            lo["_x_nan"] = np.isnan(lo["_x"].to_numpy(dtype=float))
-            lo["stdev_ratio"] = np.nan
-            lo["is_outlier"] = False
-            lo["n_before"] = -1
-            lo["status"] = np.where(lo[order].to_numpy() == last, STATUS_REPEAT, STATUS_LATE)
-            out = pd.concat([out, lo], ignore_index=True)
-        new_last = int(fresh[order].max()) if len(fresh) else last
-        if len(fresh):
-            state.update(_final_state(x, h, st, new_last))
-        yield out[out_names]
+        flag = (np.nan_to_num(r, nan=-1.0) >= threshold) & (n_before >= min_history)
+        rows_idx = np.concatenate([fresh_idx, late_idx])
+        out = {c: batch[c].to_numpy()[rows_idx] for c in cols}
+        xs = x[rows_idx]
+        n_late = len(late_idx)
+        out["_x"] = xs
+        out["_x_nan"] = np.isnan(xs)
+        out["stdev_ratio"] = np.concatenate([r, np.full(n_late, np.nan)])
+        out["is_outlier"] = np.concatenate([flag, np.zeros(n_late, dtype=bool)])
+        out["n_before"] = np.concatenate([n_before, np.full(n_late, -1, dtype=np.int64)])
+        late_pos = pos[late_mask]
+        late_status = np.where(late_pos == last, STATUS_REPEAT, STATUS_LATE) if n_late else np.array([], dtype=object)
+        out["status"] = np.concatenate([np.full(len(fresh_idx), STATUS_SCORED, dtype=object),
+                                        late_status.astype(object)])
+        if len(fresh_idx):
+            state.update(_final_state(xf, h, st, int(pos[~late_mask].max())))
+        yield pd.DataFrame(out, columns=out_names)
 
     scored = src.groupBy(*keys).applyInPandasWithState(
         fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
