@@ -13,6 +13,7 @@ from sensorwatch.operators.detect import score, to_alerts
 from sensorwatch.sources.topics import MESSAGE_SCHEMA
 from sensorwatch.sources.wire import decode_readings, encode_alerts, encode_readings, quarantine
 
+# Made-up ids for the test.
 KEY = "aaaaaaaa-0000-4000-8000-000000000001"
 RID = "00000000-0000-4000-8000-000000000002"
 GOOD = {"timestamp": 1656633600123, "value": 12.0, "id": RID, "producerId": KEY}
@@ -66,6 +67,7 @@ def test_upper_case_uuids_are_lowered(spark):
     assert r.error is None and r.reading_id == RID and r.sensor_id == KEY
 
 
+# Deliberately broken payloads, made up for the test.
 @pytest.mark.parametrize("payload", [
     {**GOOD, "value": "abc"},
     {**GOOD, "value": True},
