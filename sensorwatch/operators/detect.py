@@ -243,7 +243,11 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
     ratio = F.when(col("_key_first"), first_ratio).otherwise(
         _ratio(col("_x"), col("_n"), col("_mean"), col("_m2"), col("_bad")))
     passthrough = [c for c in df.columns if c != value]
-    out = out.select(*passthrough, col("_x").alias(value), ratio.alias("stdev_ratio"), "n_before")
+    # The ratio comes out of a one-row generator: a later filter on the flag
+    # (filter_outliers) cannot be pushed below it, which would otherwise copy
+    # the whole layered computation into the filter condition.
+    scored = F.inline(F.array(F.struct(ratio.alias("stdev_ratio"), col("n_before").alias("n_before"))))
+    out = out.select(*passthrough, col("_x").alias(value), scored)
     flag = (F.coalesce(col("stdev_ratio") >= F.lit(float(threshold)), F.lit(False))
             & (col("n_before") >= F.lit(int(min_history))))
     return out.select(*passthrough, value, "stdev_ratio", flag.alias("is_outlier"), "n_before")
