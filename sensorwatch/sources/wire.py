@@ -55,7 +55,7 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
     # computed once per record; the checks below only read those columns.  The
     # parsed object comes out of a one-row generator: the optimizer cannot push
     # a later filter (such as "valid records only") below it, which would
-    # otherwise inline the parse into the filter once per reference.
+    # otherwise inline the parse into the filter once for every use of it.
     parsed = F.expr("try_variant_get(try_parse_json(cast(value as string)), '$', 'map<string,variant>')")
     df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_obj")))))
     facts = [F.col("_obj").isNotNull().alias("_is_obj"),

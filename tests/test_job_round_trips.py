@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorwatch import tables
 from sensorwatch.jobs import detector, messages, meter, readings, streams
 from sensorwatch.sources.wire import decode_readings
-from test_decode_reference import decode_one
+from test_decode_brute_force import decode_one
 from test_running_update import run
 
 
