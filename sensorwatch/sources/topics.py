@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from sensorwatch.sources.wire import encode_alerts, encode_readings
+
 MESSAGE_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -111,12 +113,10 @@ def read_written_messages(spark: SparkSession, target: str) -> DataFrame:
 
 def write_readings(readings: DataFrame, target: str, **kw) -> None:
     """Route readings to one topic per metric, keyed by sensor (the producer)."""
-    from sensorwatch.sources.wire import encode_readings
     msgs = encode_readings(readings).where(F.col("value").isNotNull())
     write_messages(msgs.select("topic", "key", "value", "reading_id"), target, **kw)
 
 
 def write_alerts(alerts: DataFrame, target: str, topic: str = "outliers", **kw) -> None:
     """Write alert records to topic ``outliers``, keyed by the reading id."""
-    from sensorwatch.sources.wire import encode_alerts
     write_messages(encode_alerts(alerts, topic), target, **kw)
