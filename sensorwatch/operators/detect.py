@@ -217,7 +217,12 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
     rows = rows.select("*", F.when(const, F.col("_l_min")).otherwise(F.col("_l_avg")).alias("_l_mean"),
                        F.when(const, F.lit(0.0)).otherwise(F.col("_l_var") * F.col("_l_n")).alias("_l_m2"),
                        F.coalesce(F.col("_l_bad"), F.lit(0)).cast("long").alias("_l_bad_n"))
-    out = rows.join(prefix, on=[*keys, BUCKET], how="inner")
+    # Null-safe on the key, so a row whose key is null is scored like any other.
+    pre = prefix.select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)],
+                        F.col(BUCKET).alias("_pk_bucket"),
+                        *[c for c in prefix.columns if c not in (*keys, BUCKET)])
+    cond = [rows[k].eqNullSafe(pre[f"_pk_{i}"]) for i, k in enumerate(keys)]
+    out = rows.join(pre, on=[*cond, rows[BUCKET] == pre["_pk_bucket"]], how="inner")
 
     col = F.col
     later = col("_rn") > 1

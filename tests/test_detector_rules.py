@@ -165,3 +165,11 @@ def test_long_key_across_many_buckets(spark):
     many = {r.reading_id: r.stdev_ratio for r in score(df, span=37).collect()}
     for k, v in one.items():
         assert many[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def test_null_key_is_scored(spark):
+    df = spark.createDataFrame([("a", None, "m", 1, 5.0), ("b", None, "m", 2, 7.0), ("c", "k", "m", 1, 1.0)],
+                               "reading_id string, sensor_id string, metric string, seq long, value double")
+    rows = {r.reading_id: r for r in score(df).collect()}
+    assert set(rows) == {"a", "b", "c"}
+    assert rows["a"].stdev_ratio == 0.0 and rows["b"].stdev_ratio == INF and rows["b"].n_before == 1
