@@ -65,10 +65,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # The setting itself cannot change at runtime; the context's checkpoint
+        # folder can, and is read back by checkpoint_root.
         os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
+        root = spark.sparkContext.getCheckpointDir() or fallback
     return root
 
 
