@@ -36,6 +36,11 @@ def numeric_text_to_double(c) -> Column:
 
 def is_finite(c) -> Column:
     """True for a double that is neither null, NaN nor infinite."""
+    if isinstance(c, str):
+        # One SQL expression: cheaper to build than the chained form below.
+        q = f"`{c}`"
+        return F.expr(f"({q} IS NOT NULL AND NOT isnan({q}) AND {q} != double('inf') "
+                      f"AND {q} != double('-inf'))")
     x = _col(c)
     return (x.isNotNull() & ~F.isnan(x)
             & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf"))))
