@@ -27,7 +27,7 @@ from sensorwatch.llm.staging import table
 
 CONTENT_SHARE = 0.5
 # Pages and labelled documents the field is trained on at most, each taken in hash order.
-TRAINING_TEXTS = 600
+TRAINING_TEXTS = 300
 TRAINING_LINES = 60
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 _WHITE = str.maketrans("", "", " \t\n\v\f\r")
