@@ -116,11 +116,18 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMEN
               .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     features = F.pandas_udf(_features, "buckets array<int>, weights array<float>")
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "quality", features("text").alias("f"))
-            .select("doc_id", "quality", "f.*").toPandas().sort_values("doc_id", kind="stable"))
-    return fit([(np.asarray(b), np.asarray(w, float), int(q))
-                for b, w, q in zip(rows.buckets, rows.weights, rows.quality)])
+
+    def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [row for batch in batches for row in batch.itertuples(index=False)]
+        rows.sort(key=lambda row: row.doc_id)
+        yield pd.DataFrame({"model": [fit([(np.asarray(r.buckets), np.asarray(r.weights), r.quality) for r in rows])]})
+
+    # One task holds the bounded sample, so that it takes no memory of the driver.
+    row = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+           .select("doc_id", "quality", features("text").alias("f"))
+           .select("doc_id", "quality", "f.*").repartition(1)
+           .mapInPandas(fit_all, "model array<double>").first())
+    return np.array(row["model"]) if row else np.zeros(BUCKETS)
 
 
 def score(text: Column, model: np.ndarray) -> Column:
