@@ -15,11 +15,21 @@ def epoch_millis(c) -> Column:
     return F.unix_millis(_col(c).cast("timestamp"))
 
 
+# Timestamps hold microseconds in a long; whole seconds beyond this do not fit.
+_MAX_SECONDS = 9_223_372_036_854
+
+
 def from_epoch_millis(c) -> Column:
-    return F.timestamp_millis(_col(c).cast("long"))
+    """Epoch milliseconds as a TIMESTAMP; null where no timestamp can hold them."""
+    x = _col(c).cast("long")
+    return F.when(x.between(-_MAX_SECONDS * 1000, _MAX_SECONDS * 1000), F.timestamp_millis(x))
 
 
 def from_epoch_seconds_text(c) -> Column:
-    """Text holding whole epoch seconds (optional sign, digits only) as a TIMESTAMP."""
+    """Text holding whole epoch seconds (optional sign, digits only) as a TIMESTAMP.
+
+    Null for other text, and for numbers that no timestamp can hold.
+    """
     x = F.trim(_col(c))
-    return F.when(x.rlike(r"^[+-]?[0-9]{1,12}$"), F.timestamp_seconds(x.cast("long")))
+    seconds = F.when(x.rlike(r"^[+-]?[0-9]+\z"), x.try_cast("long"))
+    return F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(seconds))

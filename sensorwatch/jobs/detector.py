@@ -151,7 +151,7 @@ def score_readings_table(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "score_readings_table")
     scored = scored_readings(spark, folder)
     scored.write.mode("overwrite").partitionBy("metric").parquet(f"{out}/scored")
-    back = spark.read.parquet(f"{out}/scored")
+    back = spark.read.schema(scored.schema).parquet(f"{out}/scored")
     alerts = keep_flagged(back).select("reading_id", "sensor_id", "metric", "seq", "ts", "value",
                                        "stdev_ratio")
     alerts.write.mode("overwrite").parquet(f"{out}/alerts")
@@ -252,3 +252,10 @@ def score_all_topics_messages(spark: SparkSession, folder: str) -> DataFrame:
     valid = readings_from_messages(decoded_topic_readings(spark, folder, None))
     scored = score(valid, key=["topic", "sensor_id"], order=["offset", "partition"])
     return scored.select("topic", "partition", "offset", "sensor_id", "stdev_ratio", "is_outlier")
+
+
+def hot_key_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score a feed in which one sensor sends a third of all readings."""
+    feed = tables.feed_readings(spark, folder).select("reading_no", "sensor_id", "metric", "value")
+    return score(feed, order="reading_no", distinct="reading_no").select(
+        "reading_no", "sensor_id", "metric", "stdev_ratio", "is_outlier", "n_before")

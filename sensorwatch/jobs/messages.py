@@ -65,7 +65,7 @@ def route_readings_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     r = tables.readings(spark, folder).dropDuplicates(["reading_id"])
     msgs = encode_reading_messages(r).where(F.col("value").isNotNull())
     write_messages(msgs.select("topic", "key", "value"), f"{out}/topics")
-    return spark.read.parquet(f"{out}/topics").select("topic", "key", "value")
+    return spark.read.schema("key binary, value binary, topic string").parquet(f"{out}/topics").select("topic", "key", "value")
 
 
 def land_messages_as_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def land_messages_as_readings(spark: SparkSession, folder: str) -> DataFrame:
         "reading_id", "sensor_id", "producer_id", F.col("topic").alias("metric"), "ts", "value",
         "partition", "offset")
     write_partitioned(landed, f"{out}/readings", "metric")
-    return spark.read.parquet(f"{out}/readings").select(
+    return spark.read.schema(landed.schema).parquet(f"{out}/readings").select(
         "reading_id", "sensor_id", "producer_id", "metric", "ts", "value", "partition", "offset")
 
 
@@ -201,3 +201,23 @@ def heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
     m = tables.messages(spark, folder).where(F.col("key").isNotNull())
     hh = sketches.heavy_keys(m, "topic", "key", 0.01)
     return hh.select("topic", F.col("key").cast("string").alias("sensor_id"), "records")
+
+
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+  SELECT DISTINCT ON (consumer, topic, partition) consumer, topic, partition, last_offset
+  FROM consumer_positions ORDER BY consumer, topic, partition, committed_at DESC, commit_id DESC
+)
+SELECT c.consumer, m.topic, m.partition, any_value(l.last_offset) AS last_offset, max(m."offset") AS end_offset,
+       count(*) FILTER (WHERE l.last_offset IS NULL OR m."offset" > l.last_offset) AS unread,
+       min(m."timestamp") FILTER (WHERE l.last_offset IS NULL OR m."offset" > l.last_offset) AS oldest_unread
+FROM (SELECT DISTINCT consumer, topic FROM consumer_positions) c
+JOIN messages m ON m.topic = c.topic
+LEFT JOIN latest l ON l.consumer = c.consumer AND l.topic = m.topic AND l.partition = m.partition
+GROUP BY ALL
+"""
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Read position, end, unread records and the oldest of them, per consumer and topic partition."""
+    return deliveries.consumer_lag(tables.consumer_positions(spark, folder), tables.messages(spark, folder))

@@ -22,11 +22,23 @@ from sensorwatch.plans.sizing import join_small
 BOM = "\ufeff"  # byte-order mark
 REQUIRED = ("time", "site", "use")
 
-# Separator put in place of the commas between cells (the ASCII unit
-# separator, not expected in text).
-_SEP = "\u001f"
-# Marker put around a line while it is split (the ASCII record separator).
-_EDGE = "\u001e"
+# While a line is split, _SEP stands for the commas between cells and _EDGE is
+# around the line.  Where the text itself holds one of them, or _ESCAPE, an
+# _ESCAPE and a digit take its place until the cells are cut.
+_SEP, _EDGE, _ESCAPE = "\u001f", "\u001e", "\u001d"
+_ESCAPED = {_ESCAPE: f"{_ESCAPE}0", _EDGE: f"{_ESCAPE}1", _SEP: f"{_ESCAPE}2"}
+
+
+def _escape(c: Column) -> Column:
+    for char, code in _ESCAPED.items():
+        c = F.replace(c, F.lit(char), F.lit(code))
+    return c
+
+
+def _unescape(c: Column) -> Column:
+    for char, code in reversed(_ESCAPED.items()):
+        c = F.replace(c, F.lit(code), F.lit(char))
+    return c
 
 
 def clean_line(c: Column) -> Column:
@@ -45,7 +57,7 @@ def _split_text(c: Column) -> Column:
     split again at them.  Every step is linear in the line, however long a
     cell is.
     """
-    parts = F.split(F.concat(F.lit(_EDGE), c, F.lit(_EDGE)), '"', -1)
+    parts = F.split(F.concat(F.lit(_EDGE), _escape(c), F.lit(_EDGE)), '"', -1)
 
     def piece(p: Column, i: Column) -> Column:
         return (F.when(i % 2 == 1, p)
@@ -58,7 +70,7 @@ def _split_text(c: Column) -> Column:
 
 def split_cells(c: Column) -> Column:
     """Cells of a CSV line: quotes removed, ``""`` read as ``"``; empty -> null."""
-    return F.transform(_split_text(c), lambda x: F.when(F.length(x) > 0, x))
+    return F.transform(_split_text(c), lambda x: F.when(F.length(x) > 0, _unescape(x)))
 
 
 def cell_count(c: Column) -> Column:
@@ -131,11 +143,16 @@ def duplicate_lines(df: DataFrame) -> DataFrame:
 
 
 def bad_cells(df: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Per file and metric column: cells, empty ones, numeric ones, the rest."""
-    p = parse(df).where(F.col("col").isin(*metrics))
+    """Per file and metric column: cells, empty ones, numeric ones, the rest.
+
+    Columns of a file without data lines count 0 cells.
+    """
+    named = headers(df).select("file_name", F.explode("columns").alias("col")).distinct()
+    p = (parse(df).withColumn("_data", F.lit(True))
+         .unionByName(named, allowMissingColumns=True).where(F.col("col").isin(*metrics)))
     return (p.groupBy("file_name", "col").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.count(F.when(F.col("cell").isNull(), 1)).alias("empty"),
+        F.count("_data").alias("cells"),
+        F.count(F.when(F.col("_data") & F.col("cell").isNull(), 1)).alias("empty"),
         F.count(F.when(is_numeric_text("cell"), 1)).alias("numeric"))
         .withColumn("bad", F.col("cells") - F.col("empty") - F.col("numeric")))
 

@@ -90,7 +90,8 @@ def delivery_lag(decoded_valid: DataFrame) -> DataFrame:
 
 def late_arrivals(decoded_valid: DataFrame, limit_ms: int = 3_600_000) -> DataFrame:
     """Readings that reached the broker more than ``limit_ms`` after their ts."""
-    return (delivery_lag(decoded_valid).where(F.col("lag_ms") > limit_ms)
+    return (delivery_lag(decoded_valid)
+            .where(F.unix_micros("timestamp") - F.unix_micros("ts") > limit_ms * 1000)
             .select("topic", "partition", "offset", "sensor_id", "ts", "broker_ts", "lag_ms"))
 
 
@@ -101,3 +102,23 @@ def decode_summary(decoded: DataFrame) -> DataFrame:
         F.count(F.when(F.col("error").isNotNull(), 1)).alias("invalid"),
         F.count(F.when(F.col("payload").isNull() | (F.length("payload") == 0), 1)).alias("no_payload"),
         F.count(F.when(F.col("key").isNull(), 1)).alias("null_key"))
+
+
+def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
+    """How far each consumer has read every partition of its topics, and what waits.
+
+    The latest saved position counts, also if it lies before earlier ones.  A
+    partition without a position, or with a null one, is unread from its start.
+    """
+    latest = (positions.groupBy("consumer", "topic", "partition")
+              .agg(F.max(F.struct("committed_at", "commit_id", "last_offset")).alias("saved"))
+              .select("consumer", "topic", "partition", "saved.last_offset"))
+    consumers = positions.select("consumer", "topic").distinct()
+    partitions = messages.select("topic", "partition").distinct()
+    places = consumers.join(partitions, "topic").join(latest, ["consumer", "topic", "partition"], "left")
+    unread = F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))
+    return (messages.select("topic", "partition", "offset", "timestamp").join(places, ["topic", "partition"])
+            .groupBy("consumer", "topic", "partition")
+            .agg(F.first("last_offset").alias("last_offset"), F.max("offset").alias("end_offset"),
+                 F.count(F.when(unread, 1)).alias("unread"),
+                 F.min(F.when(unread, F.col("timestamp"))).alias("oldest_unread")))

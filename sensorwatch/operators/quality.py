@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.numbers import is_finite, is_infinite
 from sensorwatch.plans.ordered import DEFAULT_SPAN, ordered_previous, ordered_prior_max
 from sensorwatch.plans.sizing import join_small
-from sensorwatch.plans.sessions import TARGET_ROWS, gaps_between_sessions, sessionize
+from sensorwatch.plans.sessions import BUCKET_US, gaps_between_sessions, sessionize
 
 KEY = ["sensor_id", "metric"]
 
@@ -93,28 +93,28 @@ def silent(readings: DataFrame, quiet_ms: int = 6 * 3_600_000) -> DataFrame:
     newest = r.agg(F.max("ts").alias("_t"))  # one row
     return (last.crossJoin(F.broadcast(newest))
             .withColumn("silent_ms", F.unix_millis("_t") - F.unix_millis("last_ts"))
-            .where(F.col("silent_ms") > quiet_ms)
+            .where(F.unix_micros("_t") - F.unix_micros("last_ts") > quiet_ms * 1000)
             .select(*KEY, "last_ts", "silent_ms"))
 
 
-def gaps(readings: DataFrame, limit_ms: int = 3_600_000, target_rows: int = TARGET_ROWS) -> DataFrame:
+def gaps(readings: DataFrame, limit_ms: int = 3_600_000, bucket_us: int = BUCKET_US) -> DataFrame:
     """Gaps longer than ``limit_ms`` between consecutive distinct ts of a key.
 
     They are exactly the spaces between the key's sessions with that gap, and
     sessions are found bucket by bucket (see :mod:`sensorwatch.plans.sessions`).
     """
-    s = sessionize(readings, KEY, "ts", limit_ms * 1000, target_rows)
+    s = sessionize(readings, KEY, "ts", limit_ms * 1000, bucket_us)
     g = gaps_between_sessions(s, KEY)
     return g.withColumn("gap_ms", F.unix_millis("gap_end") - F.unix_millis("gap_start"))
 
 
 def sessions(readings: DataFrame, gap: str = "30 minutes", key: str = "sensor_id",
-             gap_ms: int | None = None, target_rows: int = TARGET_ROWS) -> DataFrame:
+             gap_ms: int | None = None, bucket_us: int = BUCKET_US) -> DataFrame:
     """Sessions of activity per sensor: a gap longer than ``gap`` (30 minutes;
     or ``gap_ms``) starts a new one.  A gap of exactly that length stays in the
     session."""
     ms = gap_ms if gap_ms is not None else _duration_ms(gap)
-    s = sessionize(readings, key, "ts", ms * 1000, target_rows)
+    s = sessionize(readings, key, "ts", ms * 1000, bucket_us)
     return s.select(key, "session_start", "session_end", F.col("rows").alias("readings"))
 
 

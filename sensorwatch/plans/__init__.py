@@ -2,8 +2,8 @@
 
 from sensorwatch.plans.moments import add_one, merge_moments
 from sensorwatch.plans.ordered import DEFAULT_SPAN, add_bucket, ordered_previous, ordered_prior_max
-from sensorwatch.plans.sessions import gaps_between_sessions, sessionize, time_buckets
+from sensorwatch.plans.sessions import gaps_between_sessions, sessionize
 from sensorwatch.plans.sizing import cross_small, fits_broadcast, join_small
 
 __all__ = ["DEFAULT_SPAN", "add_bucket", "ordered_previous", "ordered_prior_max", "merge_moments", "add_one",
-           "sessionize", "time_buckets", "gaps_between_sessions", "join_small", "cross_small", "fits_broadcast"]
+           "sessionize", "gaps_between_sessions", "join_small", "cross_small", "fits_broadcast"]

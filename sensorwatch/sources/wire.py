@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.ids import is_uuid_text
+from sensorwatch.functions.time import from_epoch_millis
 
 READING_FIELDS = ("timestamp", "value", "id", "producerId")
 
 # Text a quoted reading value may hold: a decimal number (optional sign,
 # fraction and exponent), or exactly NaN, Infinity or -Infinity.
-VALUE_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+VALUE_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -56,8 +57,14 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
     # parsed object comes out of a one-row generator: the optimizer cannot push
     # a later filter (such as "valid records only") below it, which would
     # otherwise inline the parse into the filter once for every use of it.
-    parsed = F.expr("try_variant_get(try_parse_json(cast(value as string)), '$', 'map<string,variant>')")
-    df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_obj")))))
+    # The JSON parser stops after the first value.  The payload is therefore read
+    # as the first item of a list whose second and last item is its md5, which
+    # text after the object would displace.
+    df = messages.select("*", F.inline(F.array(F.struct(F.expr(
+        "try_parse_json(concat('[', cast(value as string), ',\"', md5(value), '\"]'))").alias("_list")))))
+    parsed = F.expr("if(try_variant_get(_list, '$[1]', 'string') = md5(value), "
+                    "try_variant_get(_list, '$[0]', 'map<string,variant>'), null)")
+    df = df.select("*", F.inline(F.array(F.struct(parsed.alias("_obj"))))).drop("_list")
     facts = [F.col("_obj").isNotNull().alias("_is_obj"),
              F.size(F.array_except(F.map_keys("_obj"),
                                    F.array(*[F.lit(f) for f in READING_FIELDS]))).alias("_unknown"),
@@ -95,7 +102,7 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
     value = (F.when(k_val.isNull() | (k_val == "VOID"), F.lit(0.0))
              .when(k_val == "STRING", val_text.cast("double"))
              .otherwise(F.col("_d_value")))
-    ts = F.when(k_ts.isin(*_INTEGER_TYPES), F.timestamp_millis(F.col("_l_timestamp")))
+    ts = F.when(k_ts.isin(*_INTEGER_TYPES), from_epoch_millis("_l_timestamp"))
     out = df.select(*[c for c in messages.columns if c != "value"], F.col("value").alias("payload"),
                     F.when(ok, F.lower(key_text)).alias("sensor_id"),
                     F.when(ok & (k_id == "STRING"), F.lower("_s_id")).alias("reading_id"),

@@ -95,17 +95,14 @@ def run_bucketed_scorer(stream: DataFrame, target: str, checkpoint: str, *,
         prev = _snapshot(spark, state_root, batch_id - 1)
         if prev is None and batch_id > 0:
             raise RuntimeError(f"state snapshot of batch {batch_id - 1} is missing")
-        rows = batch.persist()
-        try:
-            out, nxt = score_batch(rows, prev, keys, order, value, distinct, threshold, span)
-            write_batch(out.where(F.col("status") == STATUS_SCORED), f"{target}/scored", batch_id)
-            scored = spark.read.parquet(f"{target}/scored/batch_id={batch_id}")
-            write_batch(out.where(F.col("status") != STATUS_SCORED), f"{target}/late", batch_id)
-            flagged = scored.where(F.col("is_outlier"))
-            write_batch(flagged.select(*alert_columns), f"{target}/alerts", batch_id)
-            write_batch(encode_alerts(to_alerts(flagged)), f"{target}/outliers", batch_id, "topic")
-            nxt.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        # Not cached: the first batch of a stored table is the whole table.
+        out, nxt = score_batch(batch, prev, keys, order, value, distinct, threshold, span)
+        write_batch(out.where(F.col("status") == STATUS_SCORED), f"{target}/scored", batch_id)
+        scored = spark.read.parquet(f"{target}/scored/batch_id={batch_id}")
+        write_batch(out.where(F.col("status") != STATUS_SCORED), f"{target}/late", batch_id)
+        flagged = scored.where(F.col("is_outlier"))
+        write_batch(flagged.select(*alert_columns), f"{target}/alerts", batch_id)
+        write_batch(encode_alerts(to_alerts(flagged)), f"{target}/outliers", batch_id, "topic")
+        nxt.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
 
     return start(stream, f"{checkpoint}/query", handle, trigger=trigger)

@@ -117,9 +117,13 @@ def _final_state(x: np.ndarray, h: dict, state: tuple, last: int) -> tuple:
 def score_stream(df: DataFrame, key: Sequence[str] | str = ("sensor_id", "metric"),
                  order: str = "seq", value: str = "value", *, carry: Sequence[str] = (),
                  distinct: str | None = "reading_id", threshold: float = 4.0, init: str = "zero",
-                 min_history: int = 1) -> DataFrame:
+                 min_history: int = 1, tie: str | None = None, late_rule: bool = True) -> DataFrame:
     """Score a streaming DataFrame per key, keeping the detector's state.
 
+    ``late_rule=False`` scores every row, for order values that start anew in
+    places (offsets of several topic partitions) from sources that never repeat a
+    row; ``tie`` orders rows of equal order value.
+
     Returns key columns, ``carry`` columns, the order column, ``value`` (null
     read as 0.0), ``stdev_ratio``, ``is_outlier``, ``n_before`` and ``status``
     ("scored"; "late" for rows whose order value is below the key's last scored
@@ -157,9 +161,9 @@ def score_stream(df: DataFrame, key: Sequence[str] | str = ("sensor_id", "metric
             keep[1:] = rid[1:] != rid[:-1]
             idx = idx[keep]
         else:
-            idx = np.argsort(pos, kind="stable")
+            idx = np.lexsort((batch[tie].to_numpy(), pos)) if tie else np.argsort(pos, kind="stable")
         pos = pos[idx]
-        late_mask = pos <= last if last is not None else np.zeros(len(idx), dtype=bool)
+        late_mask = pos <= last if late_rule and last is not None else np.zeros(len(idx), dtype=bool)
         fresh_idx, late_idx = idx[~late_mask], idx[late_mask]
         x = batch["_x"].to_numpy(dtype=float)
         xf = x[fresh_idx]

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("readings", "messages", "meter_wide", "meter_lines", "profiles", "sensor_state")
+TABLES = ("readings", "messages", "meter_wide", "meter_lines", "profiles", "sensor_state",
+          "feed_readings", "consumer_positions")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -49,4 +50,15 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_state(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "sensor_state")
+    return load(spark, folder, "sensor_state",
+          "feed_readings", "consumer_positions")
+
+
+def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of a feed with one very busy sensor: reading_no, sensor_id, metric, ts, value."""
+    return load(spark, folder, "feed_readings")
+
+
+def consumer_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved read positions: commit_id, consumer, topic, partition, last_offset, committed_at."""
+    return load(spark, folder, "consumer_positions")

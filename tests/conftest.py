@@ -37,7 +37,8 @@ def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
-TABLES = ["readings", "messages", "meter_wide", "meter_lines", "profiles", "sensor_state"]
+TABLES = ["readings", "messages", "meter_wide", "meter_lines", "profiles", "sensor_state",
+          "feed_readings", "consumer_positions"]
 
 
 def duck(folder: str):

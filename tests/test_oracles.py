@@ -23,6 +23,7 @@ CASES = [
     (messages.keys_split_across_partitions, messages.KEYS_SPLIT_ACROSS_PARTITIONS_SQL),
     (messages.partition_offset_ranges, messages.PARTITION_OFFSET_RANGES_SQL),
     (messages.offset_gaps, messages.OFFSET_GAPS_SQL),
+    (messages.consumer_lag, messages.CONSUMER_LAG_SQL),
     (readings.dedupe_readings, readings.DEDUPE_READINGS_SQL),
     (readings.out_of_order_readings, readings.OUT_OF_ORDER_READINGS_SQL),
     (readings.invalid_value_report, readings.INVALID_VALUE_REPORT_SQL),

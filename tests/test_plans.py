@@ -39,14 +39,14 @@ def test_previous_and_prior_max_equal_plain_window(readings, span):
         assert gm == m and (gp == p or (gp != gp and p != p)), k
 
 
-@pytest.mark.parametrize("target", [3, 50])
-def test_sessions_equal_single_bucket(readings, target):
+@pytest.mark.parametrize("width", [60_000_000, 7_200_000_000])
+def test_sessions_equal_single_bucket(readings, width):
     gap = 30 * 60 * 1_000_000
     cols = ["sensor_id", "session_start", "session_end", "rows"]
-    many = sessionize(readings, "sensor_id", "ts", gap, target_rows=target)
-    one = sessionize(readings, "sensor_id", "ts", gap, target_rows=1 << 40)
+    many = sessionize(readings, "sensor_id", "ts", gap, bucket_us=width)
+    one = sessionize(readings, "sensor_id", "ts", gap, bucket_us=1 << 62)
     assert _rows(many, cols) == _rows(one, cols)
-    g_many = gaps_between_sessions(sessionize(readings, ["sensor_id", "metric"], "ts", 3_600_000_000, target), ["sensor_id", "metric"])
+    g_many = gaps_between_sessions(sessionize(readings, ["sensor_id", "metric"], "ts", 3_600_000_000, width), ["sensor_id", "metric"])
     g_one = gaps_between_sessions(sessionize(readings, ["sensor_id", "metric"], "ts", 3_600_000_000, 1 << 40), ["sensor_id", "metric"])
     assert _rows(g_many, ["sensor_id", "metric", "gap_start", "gap_end"]) == _rows(g_one, ["sensor_id", "metric", "gap_start", "gap_end"])
 
