@@ -116,9 +116,11 @@ def limit(scored: DataFrame) -> DataFrame:
     whole = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     right = (F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(whole)
              - F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(whole))
-    return (steps.withColumn("right", right)
-            .agg(F.max_by("step", F.struct("right", -F.abs("step"))).alias("step"), F.max("right").alias("right"))
-            .select(F.when(F.col("right").isNotNull(), F.col("step") / 100).otherwise(F.lit(float("-inf"))).alias("limit")))
+    # The limit lies half-way to the next lower score seen, so that it leaves both sides room.
+    cut = (F.col("step") + F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, F.col("step"))) / 200
+    return (steps.withColumn("right", right).withColumn("cut", cut)
+            .agg(F.max_by("cut", F.struct("right", -F.abs("step"))).alias("cut"), F.max("right").alias("right"))
+            .select(F.when(F.col("right").isNotNull(), F.col("cut")).otherwise(F.lit(float("-inf"))).alias("limit")))
 
 
 def judge(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
