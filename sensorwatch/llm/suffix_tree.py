@@ -1,17 +1,19 @@
-"""Language-model scores from a probabilistic suffix tree over characters.
-
-The tree's states are contexts: the last few bytes before a symbol, back to the
-space before the word at most.  A context is kept if its next-symbol distribution diverges from
-that of the next shorter context by more than its size explains.  Every
-distribution is smoothed with the shorter one, and a symbol is scored in the
-longest context kept.  A text is its words, each ended by a space, and an end mark.
-The whole word is the last state: its own count, discounted, is smoothed with
-the probability that the tree gives its letters.
-
-As contexts stay within a word, words are counted once over all training texts, and the tree is
-learned from those counts.  Each distinct word is scored once.  The most
+"""Language-model scores from a probabilistic suffix tree over words and their letters.
+
+The tree's states are contexts.  Between words a context is the one or two words
+before, and keeps the next words that it makes likelier than the next shorter
+context does by more than their cost.  Within a word it is the last few bytes,
+back to the space before the word at most.  It is kept if its next-symbol
+distribution diverges from that of the next shorter context by more than its size
+explains.  Every distribution is smoothed with the shorter one, and a symbol is
+scored in the longest context kept.  A text is its words and an end mark.
+Without a context, a word has its own count, discounted and smoothed with the
+probability that the tree gives its letters.
+
+Words are counted once over all training texts; the letters' contexts are
+learned from those counts, and each distinct word is scored once.  The most
 frequent words reach the documents by a broadcast of fixed size, all others
-by a join.
+by a join.  Contexts between words hold frequent words only.
 
 A-Z count as a-z; words are split at ASCII white space.  Null texts count as empty: they hold the end
 only.  Repeated rows are scored alike.  Without training texts every symbol is equally likely.
@@ -21,11 +23,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import log10
+from itertools import repeat
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.staging import row_ids, staged, table
@@ -40,7 +44,14 @@ DIVERGENCE = 3.0
 STATES = 60_000
 # Part of each known word's count that is given to words by their letters.
 DISCOUNT = 0.6
+# Words sent to every task; their numbers, from 1, fit into WORD_BITS.
 FREQUENT_WORDS = 100_000
+WORD_BITS = 17
+# Nats that a next word must save in its context, for each training token.  All savings of
+# one context length are at most what the texts cost without it, about 10 nats a token, so
+# this bounds the number of next words kept, however large the corpus is.
+SAVING = 2e-6
+_HELD_TOKENS = 4_000_000
 _HELD_WORDS = 300_000
 _PARTS = {"word": pa.binary(), "n": pa.int64(), "n_tokens": pa.int64(),
           "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
@@ -187,7 +198,7 @@ class SuffixTree:
 
 
 def score_words(words: DataFrame, tree: SuffixTree, tokens: int, kinds: int) -> DataFrame:
-    """Per word: known, base (log10 of its smoothed share of all tokens) and score."""
+    """Per word: trained, base (log10 of its smoothed share of all tokens) and score."""
     shared = words.sparkSession.sparkContext.broadcast(tree)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +207,125 @@ def score_words(words: DataFrame, tree: SuffixTree, tokens: int, kinds: int) ->
             letters = shared.value.words(chunk.column("word").to_pylist())
             seen = np.maximum(trained - DISCOUNT, 0) + DISCOUNT * kinds * 10 ** letters
             yield from pa.table({
-                "word": chunk.column("word"), "n": chunk.column("n"), "known": (trained > 0).astype(np.int64),
+                "word": chunk.column("word"), "n": chunk.column("n"), "trained": trained,
                 "base": np.log10((trained + 0.5) / (tokens + 0.5 * (kinds + 1))),
                 # A word too long for floating point keeps its letters' score.
                 "score": np.where(seen > 1e-290, np.log10(np.maximum(seen, 1e-290) / max(tokens, 1)), letters)
                 if tokens else letters}).to_batches()
 
-    return words.mapInArrow(score, "word binary, n long, known long, base double, score double")
+    return words.mapInArrow(score, "word binary, n long, trained long, base double, score double")
+
+
+def contexts(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two-word and the one-word context of each word of a text; 0 where a word in it has no number.
+
+    ``numbers`` ends with the end mark's, which also stands before the first word.
+    """
+    one = np.concatenate((numbers[-1:], numbers[:-1]))
+    before = np.concatenate(([0], one[:-1]))
+    return np.where((one > 0) & (before > 0), before << WORD_BITS | one, 0), one
+
+
+def count_followers(documents: DataFrame, frequent: Broadcast) -> DataFrame:
+    """How often each frequent word, or any other as 0, follows each context (context, word, n)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(held or [np.empty(0, np.int64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found >> WORD_BITS), pa.array(found & (1 << WORD_BITS) - 1), pa.array(n, pa.int64())],
+                names=["context", "word", "n"])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                numbers = frequent.value.numbers((text.as_py() or "").encode().lower().split())
+                for context in contexts(numbers):
+                    held.append((context << WORD_BITS | numbers)[context > 0])
+                    size += len(held[-1])
+                if size > _HELD_TOKENS:
+                    yield flush()
+                    held, size = [], 0
+        yield flush()
+
+    return documents.where("train").select("text").mapInArrow(count, "context long, word long, n long")
+
+
+def grow_words(followers: DataFrame, words: DataFrame, tokens: int) -> tuple[pa.Table, pa.Table]:
+    """The contexts between words: (gram, log) of each next word kept, and (context, rest).
+
+    ``words`` (word, own) has each frequent word's probability without a context.  ``rest``
+    scales the shorter context's probabilities of all words that are not kept.
+    """
+    least = max(DIVERGENCE, SAVING * tokens)
+    whole = Window.partitionBy("context")
+    # A next word that is rarer than this cannot save enough.
+    rows = staged(followers.repartition("context").groupBy("context", "word").agg(F.sum("n").alias("n"))
+                  .withColumns({"total": F.sum("n").over(whole), "kinds": F.count(F.lit(1)).over(whole)})
+                  .where((F.col("word") > 0) & (F.col("n") >= least / log(2.5 * max(tokens, 1)))), "followers").join(words, "word")
+
+    def kept(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        p = (F.col("n") + F.col("kinds") * F.col("before")) / (F.col("total") + F.col("kinds"))
+        grams = staged(rows.withColumn("p", p).where(F.col("n") * F.ln(F.col("p") / F.col("before")) >= least)
+                       .select("context", "word", "before", "p"), name)
+        left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("p", "before")]
+        return grams, grams.groupBy("context").agg((left[0] / left[1]).alias("rest"))
+
+    one, one_rest = kept(rows.where(F.col("context") < 1 << WORD_BITS).withColumn("before", F.col("own")), "one-word")
+    longer = (rows.where(F.col("context") >= 1 << WORD_BITS)
+              .withColumn("last", F.col("context").bitwiseAND((1 << WORD_BITS) - 1))
+              .join(one.select(F.col("context").alias("last"), "word", "p"), ["last", "word"], "left")
+              .join(one_rest.withColumnRenamed("context", "last"), "last", "left")
+              .withColumn("before", F.coalesce("p", F.col("rest") * F.col("own"), "own")))
+    two, two_rest = kept(longer, "two-word")
+    gram = F.shiftleft("context", WORD_BITS).bitwiseOR(F.col("word")).alias("key")
+    return (one.union(two).select(gram, F.log10("p").alias("log")).toArrow(),
+            one_rest.union(two_rest).select(F.col("context").alias("key"), F.log10("rest").alias("log")).toArrow())
+
+
+class FrequentWords:
+    """Numbers and scores of the most frequent words; number 0 stands for all others."""
+
+    def __init__(self, words: pa.Table) -> None:
+        self.number = {w: i for i, w in enumerate(words.column("word").to_pylist(), 1)}
+        self.known, self.base, self.score = (
+            np.concatenate(([0], words.column(c).to_numpy())) for c in ("trained", "base", "score"))
+        self.known = (self.known > 0).astype(np.int64)
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word and of the end mark."""
+        return np.fromiter(map(self.number.get, [*words, END], repeat(0)), np.int64, len(words) + 1)
+
+
+class Lookup:
+    """Values of sorted keys; others have none."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        keys, values = rows.column("key").to_numpy(), rows.column("log").to_numpy()
+        order = np.argsort(keys)
+        # The last key is larger than any other, so that every search ends at a key.
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.values = np.append(values[order], 0.0)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are known, and the values there."""
+        at = np.searchsorted(self.keys, keys)
+        return self.keys[at] == keys, self.values[at]
+
+
+def score_text(numbers: np.ndarray, own: np.ndarray, grams: Lookup, rests: Lookup) -> float:
+    """log10 probability of a text, each word in its longest context, without what words numbered 0 have of their own."""
+    total, places = 0.0, np.arange(len(numbers))
+    for context in contexts(numbers):
+        state, rest = rests.find(context[places])
+        inside = places[state]
+        hit, p = grams.find(context[inside] << WORD_BITS | numbers[inside])
+        total += np.where(hit, p, rest[state]).sum()
+        done = np.zeros(len(numbers), bool)
+        done[inside[hit]] = True
+        places = places[~done[places]]
+    return float(total + own[numbers[places]].sum())
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -218,26 +341,26 @@ def score_documents(documents: DataFrame) -> DataFrame:
     tokens, kinds = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count(F.when(F.col("trained") > 0, 1))).first()
     tree = SuffixTree(grow(count_grams(words.where("trained > 0"))).select("context", "rest", "symbols").toArrow())
     scores = staged(score_words(words, tree, tokens, kinds), "word-scores")
-    common = scores.orderBy(F.desc(F.col("word") == F.lit(END)), F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    frequent = spark.sparkContext.broadcast({
-        w: (k, b, s) for w, k, b, s in zip(*(common.column(c).to_pylist() for c in ("word", "known", "base", "score")))})
+    common = FrequentWords(scores.orderBy(F.desc(F.col("word") == F.lit(END)), F.desc("trained"), F.desc("n"), "word")
+                           .limit(FREQUENT_WORDS).toArrow())
+    frequent = spark.sparkContext.broadcast(common)
+    own = spark.createDataFrame(pa.table({"word": np.arange(1, len(common.score)), "own": 10 ** common.score[1:]}),
+                                "word long, own double")
+    between = spark.sparkContext.broadcast(
+        tuple(map(Lookup, grow_words(count_followers(documents, frequent), own, tokens))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document a row with its sums over frequent words, and a row for each other word."""
-        known_words = frequent.value
+        common, (grams, rests) = frequent.value, between.value
         for batch in batches:
             out: list[tuple] = []
-            for place, text in enumerate(batch.column("text").to_pylist()):
-                counts = Counter((text or "").encode().lower().split())
-                tokens, counts[END] = counts.total() + 1, 1
-                known, base, score = 0, 0.0, 0.0
-                for word, n in counts.items():
-                    values = known_words.get(word)
-                    if values is None:
-                        out.append((place, word, n, 0, 0, 0.0, 0.0))
-                    else:
-                        known, base, score = known + n * values[0], base + n * values[1], score + n * values[2]
-                out.append((place, None, 0, tokens, known, base, score))
+            for place, text in enumerate(batch.column("text")):
+                words = (text.as_py() or "").encode().lower().split()
+                numbers = common.numbers(words)
+                others = Counter(words[i] for i in np.flatnonzero(numbers == 0).tolist())
+                out.extend((place, word, n, 0, 0, 0.0, 0.0) for word, n in others.items())
+                out.append((place, None, 0, len(numbers), int(common.known[numbers].sum()),
+                            float(common.base[numbers].sum()), score_text(numbers, common.score, grams, rests)))
             places, *columns = zip(*out) if out else [()] * (len(_PARTS) + 1)
             places = pa.array(places, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -252,7 +375,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
                "base_score double, score double"), "word-parts")
     own = parts.where("word is null").select("row", "doc_id", "train", *sums)
     rare = (parts.where("word is not null").select("row", "word", F.col("n").alias("times"))
-            .join(scores.select("word", "known", "base", F.col("score").alias("log")), "word")
+            .join(scores.select("word", (F.col("trained") > 0).cast("long").alias("known"), "base", F.col("score").alias("log")), "word")
             .groupBy("row").agg(F.sum(F.col("times") * F.col("known")).alias("rare_known"),
                                 F.sum(F.col("times") * F.col("base")).alias("rare_base"),
                                 F.sum(F.col("times") * F.col("log")).alias("rare_score")))
