@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import repeat
 from math import log, log10
 
@@ -169,14 +170,19 @@ def grow(grams: DataFrame) -> DataFrame:
 
 
 class SuffixTree:
-    """The kept contexts, for scoring words."""
+    """The kept contexts, for scoring words.  Only the tasks that score build the lookups."""
 
     def __init__(self, tree: pa.Table) -> None:
-        self.rest, self.log = {}, {}
-        for context, rest, symbols in zip(*(tree.column(c).to_pylist() for c in ("context", "rest", "symbols"))):
-            self.rest[context] = log10(rest)
-            for s in symbols:
-                self.log[context + s["symbol"]] = log10(s["p"])
+        self.tree = tree
+
+    @cached_property
+    def rest(self) -> dict[bytes, float]:
+        return dict(zip(self.tree.column("context").to_pylist(), np.log10(self.tree.column("rest").to_numpy()).tolist()))
+
+    @cached_property
+    def log(self) -> dict[bytes, float]:
+        return {context + s["symbol"]: log10(s["p"]) for context, symbols in
+                zip(self.tree.column("context").to_pylist(), self.tree.column("symbols")) for s in symbols.as_py()}
 
     def symbol(self, gram: bytes) -> float:
         """log10 probability of a gram's last byte in its longest kept context."""
