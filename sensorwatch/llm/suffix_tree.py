@@ -232,8 +232,17 @@ def contexts(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where((one > 0) & (before > 0), before << WORD_BITS | one, 0), one
 
 
-def count_followers(documents: DataFrame, frequent: Broadcast) -> DataFrame:
-    """How often each frequent word, or any other as 0, follows each context (context, word, n)."""
+def count_followers(documents: DataFrame, frequent: Broadcast, pairs: Broadcast | None = None) -> DataFrame:
+    """How often each frequent word, or any other as 0, follows each context (context, word, n).
+
+    Contexts are one word long, or two if ``pairs`` has the sorted pairs of words that are
+    frequent enough.  Three words can only be so if both pairs in them are: other
+    contexts are left out, and other next words count as 0.
+    """
+
+    def common(keys: np.ndarray) -> np.ndarray:
+        known = pairs.value
+        return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -247,9 +256,14 @@ def count_followers(documents: DataFrame, frequent: Broadcast) -> DataFrame:
         for batch in batches:
             for text in batch.column("text"):
                 numbers = frequent.value.numbers((text.as_py() or "").encode().lower().split())
-                for context in contexts(numbers):
-                    held.append((context << WORD_BITS | numbers)[context > 0])
-                    size += len(held[-1])
+                two, one = contexts(numbers)
+                if pairs is None:
+                    held.append((one << WORD_BITS | numbers)[one > 0])
+                else:
+                    usable = common(two)
+                    two, one, numbers = two[usable], one[usable], numbers[usable]
+                    held.append(two << WORD_BITS | np.where(common(one << WORD_BITS | numbers), numbers, 0))
+                size += len(held[-1])
                 if size > _HELD_TOKENS:
                     yield flush()
                     held, size = [], 0
@@ -258,18 +272,35 @@ def count_followers(documents: DataFrame, frequent: Broadcast) -> DataFrame:
     return documents.where("train").select("text").mapInArrow(count, "context long, word long, n long")
 
 
+def frequent_followers(followers: DataFrame, tokens: int, name: str) -> DataFrame:
+    """Next words frequent enough to save their cost, with their context's total and kinds of next words."""
+    whole = Window.partitionBy("context")
+    return staged(followers.repartition("context").groupBy("context", "word").agg(F.sum("n").alias("n"))
+                  .withColumns({"total": F.sum("n").over(whole), "kinds": F.count(F.lit(1)).over(whole)})
+                  .where((F.col("word") > 0) & (F.col("n") >= least_saving(tokens) / log(2.5 * max(tokens, 2)))), name)
+
+
+def count_contexts(documents: DataFrame, frequent: Broadcast, tokens: int) -> DataFrame:
+    """The frequent followers of one-word and two-word contexts."""
+    one = frequent_followers(count_followers(documents, frequent), tokens, "after-one")
+    pairs = one.select(F.shiftleft("context", WORD_BITS).bitwiseOR(F.col("word")).alias("pair")).toArrow()
+    # No pair is negative, so the first entry only keeps the array from being empty.
+    known = np.sort(np.append(pairs.column("pair").to_numpy(), -1))
+    shared = documents.sparkSession.sparkContext.broadcast(known)
+    return one.union(frequent_followers(count_followers(documents, frequent, shared), tokens, "after-two"))
+
+
+def least_saving(tokens: int) -> float:
+    return max(DIVERGENCE, SAVING * tokens)
+
+
 def grow_words(followers: DataFrame, words: DataFrame, tokens: int) -> tuple[pa.Table, pa.Table]:
-    """The contexts between words: (gram, log) of each next word kept, and (context, rest).
+    """The contexts between words: (key, log) of each next word kept, and of each context's rest.
 
-    ``words`` (word, own) has each frequent word's probability without a context.  ``rest``
+    ``followers`` is from :func:`count_contexts`.  ``words`` (word, own) has each frequent word's probability without a context.  The rest
     scales the shorter context's probabilities of all words that are not kept.
     """
-    least = max(DIVERGENCE, SAVING * tokens)
-    whole = Window.partitionBy("context")
-    # A next word that is rarer than this cannot save enough.
-    rows = staged(followers.repartition("context").groupBy("context", "word").agg(F.sum("n").alias("n"))
-                  .withColumns({"total": F.sum("n").over(whole), "kinds": F.count(F.lit(1)).over(whole)})
-                  .where((F.col("word") > 0) & (F.col("n") >= least / log(2.5 * max(tokens, 1)))), "followers").join(words, "word")
+    least, rows = least_saving(tokens), followers.join(words, "word")
 
     def kept(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         p = (F.col("n") + F.col("kinds") * F.col("before")) / (F.col("total") + F.col("kinds"))
@@ -353,7 +384,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     own = spark.createDataFrame(pa.table({"word": np.arange(1, len(common.score)), "own": 10 ** common.score[1:]}),
                                 "word long, own double")
     between = spark.sparkContext.broadcast(
-        tuple(map(Lookup, grow_words(count_followers(documents, frequent), own, tokens))))
+        tuple(map(Lookup, grow_words(count_contexts(documents, frequent, tokens), own, tokens))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document a row with its sums over frequent words, and a row for each other word."""
