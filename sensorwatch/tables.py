@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("readings", "messages", "meter_wide", "meter_lines", "profiles", "sensor_state",
-          "feed_readings", "consumer_positions")
+          "feed_readings", "consumer_positions", "alert_messages")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -50,8 +50,7 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_state(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "sensor_state",
-          "feed_readings", "consumer_positions")
+    return load(spark, folder, "sensor_state")
 
 
 def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +61,8 @@ def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Saved read positions: commit_id, consumer, topic, partition, last_offset, committed_at."""
     return load(spark, folder, "consumer_positions")
+
+
+def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of topic outliers, columns as in messages."""
+    return load(spark, folder, "alert_messages")
