@@ -4,10 +4,11 @@
    bands.  Documents with equal shingle sets count as one class from here on.
 2. Classes sharing a band meet in a bucket.  Each bucket links its members to
    one hub only, so a bucket of n gives n - 1 candidate pairs.
-3. Every candidate is confirmed on the full shingle sets.  Buckets whose
-   members are still not in one component then get another hub, and so on
-   until a pass confirms no new link.
-4. Confirmed links are joined into components.
+3. Every candidate is confirmed on the full shingle sets, and confirmed links
+   are joined into components.
+4. Buckets whose members are not yet in one component get further hubs, more in
+   every pass, which are compared with the other components' members.  Every
+   member has its turn as a hub, so no pair of a bucket goes unnoticed.
 
 Words are split at ASCII white space with A-Z read as a-z.  Null and empty texts
 and texts without words have no shingles and link with nothing.  Rows with equal
@@ -29,6 +30,8 @@ from sensorwatch.llm.staging import row_ids, staged, table
 
 # Accepted chance that a pair exactly at the threshold shares no band.
 MISSED = 1e-5
+# Growth of the number of hubs from one turn to the next.
+HUBS = 8
 
 
 def band_rows(similarity: float) -> int:
@@ -59,24 +62,38 @@ def _sketches(documents: DataFrame, words: int, rows: int) -> DataFrame:
                                 "bands array<long>"))
 
 
-def _stars(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Candidate pairs (hub, node) for buckets that span several components.
+def _open(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Members (bucket, size, node) of buckets that span several components and have hubs left."""
+    now = members.where(F.col("size") > (HUBS ** (turn - 1) if turn else 0)).join(labels, "node")
+    spread = (now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low <> high").select("bucket"))
+    return now.join(spread, "bucket").select("bucket", "size", "node", "component")
 
-    The hub is the member that comes first in this turn's hash order, the same
-    in every bucket, so that similar documents mostly share one hub.
+
+def _stars(members: DataFrame, turn: int) -> DataFrame:
+    """Candidate pairs (hub, node) across the components of each bucket, with these components.
+
+    Members have a random place between 0 and the bucket's size, the same share of it in
+    every bucket, so that similar documents mostly share their hubs.  The first turn takes
+    the lowest member as hub, and turn t those with places up to HUBS ** t.  A hub
+    meets only members above it, so a bucket gives each pair once.
     """
-    now = members.join(labels, "node")
-    order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")
-    hubs = (now.groupBy("bucket")
-            .agg(F.min(order).alias("hub"), F.min("component").alias("low"),
-                 F.max("component").alias("high"))
-            .where("low <> high").select("bucket", "hub.node", "hub.component")
-            .toDF("bucket", "hub", "hub_component"))
-    return now.join(hubs, "bucket").where("component <> hub_component").select("hub", "node").distinct()
+    share = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / F.lit(1 << 40)
+    placed = members.withColumn("place", F.struct(share, "node"))
+    if turn:
+        place = share * F.col("size")
+        low = HUBS ** (turn - 1) if turn > 1 else 0
+        hubs = placed.where((place >= low) & (place < HUBS ** turn)).select("bucket", "place", "component")
+    else:
+        hubs = (placed.groupBy("bucket").agg(F.min(F.struct("place", "component")).alias("least"))
+                .select("bucket", "least.*"))
+    hubs = hubs.toDF("bucket", "hub_place", "hub_component")
+    return (placed.join(hubs, "bucket").where("component <> hub_component and place > hub_place")
+            .select(F.col("hub_place.node").alias("hub"), "node", "hub_component", "component").distinct())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets reach ``similarity``."""
+    """The components (a, b) of the pairs whose full shingle sets reach ``similarity``."""
     percent = round(similarity * 100)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +106,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
                 other = shingle_set(right.as_py().encode(), words)
                 shared = len(np.intersect1d(hub, other, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(hub) + len(other) - shared))
-            yield batch.select(["hub", "node"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["hub_component", "component"]).filter(pa.array(keep, pa.bool_()))
 
     return (pairs.join(texts.select("node", "text"), "node")
             .join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
-            .mapInArrow(similar, "hub long, node long"))
+            .mapInArrow(similar, "hub_component long, component long").toDF("a", "b").distinct())
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -133,20 +150,24 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
                      .select("name", "low", F.col("first.row").alias("node"),
                              "first.text_key", "first.bands"), "classes")
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = staged(buckets.join(shared.select("bucket"), "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = staged(buckets.join(shared, "bucket"), "buckets")
     crowd = members.select("node").distinct()
     texts = staged(documents.select("text", F.xxhash64("text").alias("text_key"))
                    .join(classes.select("node", "text_key").join(crowd, "node"), "text_key")
                    .dropDuplicates(["node"]), "texts")
-    labels, links, turn = crowd.select("node", F.col("node").alias("component")), None, 0
+    labels, turn = crowd.select("node", F.col("node").alias("component")), 0
     while True:
-        new = staged(_confirmed(_stars(members, labels, turn), texts, words, similarity)
-                     .toDF("a", "b"), "links")
-        if new.isEmpty():
+        left = staged(_open(members, labels, turn), "open-buckets")
+        if left.isEmpty():
             break
-        links, turn = new if links is None else links.union(new), turn + 1
-        labels = components(crowd, links)
+        links = staged(_confirmed(_stars(left, turn), texts, words, similarity), "links")
+        if not links.isEmpty():
+            ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            joined = components(ends, links).toDF("component", "wider")
+            labels = staged(labels.join(joined, "component", "left")
+                            .select("node", F.coalesce("wider", "component").alias("component")), "labels")
+        members, turn = left.drop("component"), turn + 1
     grouped = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = grouped.groupBy("component").agg(F.min("low").alias("best"))
     named = grouped.join(lowest, "component").select("name", "best")
