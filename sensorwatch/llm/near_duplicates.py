@@ -6,9 +6,12 @@
    one hub only, so a bucket of n gives n - 1 candidate pairs.
 3. Every candidate is confirmed on the full shingle sets, and confirmed links
    are joined into components.
-4. Buckets whose members are not yet in one component get further hubs, more in
-   every pass, which are compared with the other components' members.  Every
-   member has its turn as a hub, so no pair of a bucket goes unnoticed.
+4. Documents of buckets that are not yet one component may still have links that no
+   hub showed.  Sets that reach the similarity share one of their rarest shingles,
+   so these documents meet again in a bucket for each of those.  There every member
+   has its turn as a hub, more in every pass, and is compared with the members of
+   other components.  Groups of copies that each differ too much have rare shingles
+   of their own, and so give few pairs.
 
 Words are split at ASCII white space with A-Z read as a-z.  Null and empty texts
 and texts without words have no shingles and link with nothing.  Rows with equal
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.shingles import BINS, band_keys, shingle_set, signature
@@ -63,35 +66,63 @@ def _sketches(documents: DataFrame, words: int, rows: int) -> DataFrame:
 
 
 def _open(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Members (bucket, size, node) of buckets that span several components and have hubs left."""
+    """Members of the buckets (bucket, size, node, m, rank) that span several components and have hubs left."""
     now = members.where(F.col("size") > (HUBS ** (turn - 1) if turn else 0)).join(labels, "node")
     spread = (now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low <> high").select("bucket"))
-    return now.join(spread, "bucket").select("bucket", "size", "node", "component")
+    return now.join(spread, "bucket").select("bucket", "size", "node", "m", "rank", "component")
 
 
-def _stars(members: DataFrame, turn: int) -> DataFrame:
+def _stars(members: DataFrame, turn: int, similarity: float) -> DataFrame:
     """Candidate pairs (hub, node) across the components of each bucket, with these components.
 
     Members have a random place between 0 and the bucket's size, the same share of it in
     every bucket, so that similar documents mostly share their hubs.  The first turn takes
     the lowest member as hub, and turn t those with places up to HUBS ** t.  A hub
-    meets only members above it, so a bucket gives each pair once.
+    meets only members above it, so a bucket gives each pair once.  ``rank`` is the
+    place of the bucket's shingle in the member's set of m.  Two sets whose first common
+    shingle it is share at most what follows it in both; pairs for which that is too
+    little are left out.
     """
     share = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / F.lit(1 << 40)
     placed = members.withColumn("place", F.struct(share, "node"))
     if turn:
         place = share * F.col("size")
         low = HUBS ** (turn - 1) if turn > 1 else 0
-        hubs = placed.where((place >= low) & (place < HUBS ** turn)).select("bucket", "place", "component")
+        hubs = placed.where((place >= low) & (place < HUBS ** turn)).select("bucket", "place", "component", "m", "rank")
     else:
-        hubs = (placed.groupBy("bucket").agg(F.min(F.struct("place", "component")).alias("least"))
+        hubs = (placed.groupBy("bucket").agg(F.min(F.struct("place", "component", "m", "rank")).alias("least"))
                 .select("bucket", "least.*"))
-    hubs = hubs.toDF("bucket", "hub_place", "hub_component")
-    return (placed.join(hubs, "bucket").where("component <> hub_component and place > hub_place")
+    hubs = hubs.toDF("bucket", "hub_place", "hub_component", "hub_m", "hub_rank")
+    shared = F.least(F.col("m") - F.col("rank"), F.col("hub_m") - F.col("hub_rank")) + 1
+    enough = shared * 100 >= (F.col("m") + F.col("hub_m") - shared) * round(similarity * 100)
+    return (placed.join(hubs, "bucket").where(F.expr("component <> hub_component and place > hub_place") & enough)
             .select(F.col("hub_place.node").alias("hub"), "node", "hub_component", "component").distinct())
 
 
+def _rare_shingles(texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """A bucket for each shingle that is among the rarest of two or more ``texts`` (node, text).
+
+    Of a set of m, similar sets hold at least similarity * m.  If all sets are in
+    the same order, similar ones share one of the first m - similarity * m + 1.
+    """
+    percent = round(similarity * 100)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text.as_py().encode(), words).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))],
+                                             names=["node", "shingles"])
+
+    shingles = staged(texts.select("node", "text").mapInArrow(sets, "node long, shingles array<long>")
+                      .select("node", F.size("shingles").alias("m"), F.explode("shingles").alias("bucket")), "shingles")
+    sizes = shingles.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("size", "bucket"))
+    return (shingles.join(sizes, "bucket").withColumn("rank", rank)
+            .where((F.col("size") > 1) & (F.col("rank") <= F.col("m") - F.ceil(F.col("m") * percent / 100) + 1))
+            .select("bucket", "size", "node", "m", "rank"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The components (a, b) of the pairs whose full shingle sets reach ``similarity``."""
     percent = round(similarity * 100)
@@ -145,11 +176,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     sketches = staged(_sketches(documents, words, band_rows(similarity))
                       .withColumn("row", row_ids()), "sketches")
     classes = staged(sketches.where("name is not null").groupBy("name")
-                     .agg(F.min(F.struct("row", "text_key", "bands")).alias("first"),
+                     .agg(F.min(F.struct("row", "text_key", "bands", "n_shingles")).alias("first"),
                           F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("low"))
                      .select("name", "low", F.col("first.row").alias("node"),
-                             "first.text_key", "first.bands"), "classes")
-    buckets = classes.select("node", F.explode("bands").alias("bucket"))
+                             "first.text_key", "first.bands",
+                             F.col("first.n_shingles").alias("m")), "classes")
+    buckets = classes.select("node", "m", F.lit(1).alias("rank"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = staged(buckets.join(shared, "bucket"), "buckets")
     crowd = members.select("node").distinct()
@@ -157,17 +189,22 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
                    .join(classes.select("node", "text_key").join(crowd, "node"), "text_key")
                    .dropDuplicates(["node"]), "texts")
     labels, turn = crowd.select("node", F.col("node").alias("component")), 0
+    rare = False
     while True:
         left = staged(_open(members, labels, turn), "open-buckets")
         if left.isEmpty():
             break
-        links = staged(_confirmed(_stars(left, turn), texts, words, similarity), "links")
+        links = staged(_confirmed(_stars(left, turn, similarity), texts, words, similarity), "links")
         if not links.isEmpty():
             ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             joined = components(ends, links).toDF("component", "wider")
             labels = staged(labels.join(joined, "component", "left")
                             .select("node", F.coalesce("wider", "component").alias("component")), "labels")
         members, turn = left.drop("component"), turn + 1
+        if not rare:
+            unsure = _open(members, labels, 0).select("node").distinct()
+            members = staged(_rare_shingles(texts.join(unsure, "node"), words, similarity), "rare-shingles")
+            rare, turn = True, 0
     grouped = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = grouped.groupBy("component").agg(F.min("low").alias("best"))
     named = grouped.join(lowest, "component").select("name", "best")
