@@ -247,6 +247,36 @@ def outlier_alert_batch(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def recover_detector_from_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart a detector that lost its state, from the read positions of its consumer.
+
+    Records that were already read rebuild each sensor's history; only alerts of
+    unread records are sent.  Writes the alert messages, the new positions, the
+    sensors' state and the undecodable records.  Returns the alerts sent.
+    """
+    out = run_folder(spark, "recover_detector_from_positions")
+    saved = (tables.consumer_positions(spark, folder).where("consumer = 'detector' AND topic = 'use'")
+             .groupBy("partition")
+             .agg(F.max_by("last_offset", F.struct("committed_at", "commit_id")).alias("position")))
+    decoded = decoded_topic_readings(spark, folder, "use")
+    quarantine(decoded).write.parquet(f"{out}/quarantine")
+    valid, order = readings_from_messages(decoded), ["offset", "partition"]
+    flagged = keep_flagged(score(valid, key="sensor_id", order=order))
+    alerts = (flagged.join(saved, "partition", "left").where("position IS NULL OR offset > position")
+              .select("partition", "offset", "reading_id", "sensor_id", "producer_id", "ts", "value", "stdev_ratio"))
+    alerts.write.parquet(f"{out}/alerts")
+    written = spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
+    write_messages(encode_alert_messages(to_alerts(written)), f"{out}/topics")
+    sensor_stats(valid, key="sensor_id", order=order).write.parquet(f"{out}/state")
+    # Last, so that a run that stops before this point is repeated in full.
+    (tables.messages(spark, folder).where("topic = 'use'").groupBy("partition").agg(F.max("offset").alias("newest"))
+     .join(saved, "partition", "full")
+     .select(F.unix_micros(F.current_timestamp()).alias("commit_id"), F.lit("detector").alias("consumer"),
+             F.lit("use").alias("topic"), "partition", F.greatest("newest", "position").alias("last_offset"),
+             F.current_timestamp().alias("committed_at")).write.parquet(f"{out}/consumer_positions.parquet"))
+    return written
+
+
 def score_all_topics_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Detector over every topic, keyed by (topic, sensor) so metrics never mix."""
     valid = readings_from_messages(decoded_topic_readings(spark, folder, None))

@@ -9,7 +9,7 @@ from sensorwatch import tables
 from sensorwatch.operators import deliveries, sketches
 from sensorwatch.session import run_folder
 from sensorwatch.sources.topics import read_messages, write_messages
-from sensorwatch.sources.wire import decode_readings, encode_readings as encode_reading_messages
+from sensorwatch.sources.wire import decode_alerts, decode_readings, encode_readings as encode_reading_messages
 from sensorwatch.sources.wire import quarantine, readings_from_messages
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "sensor_id", "reading_id", "producer_id", "ts",
@@ -218,6 +218,25 @@ GROUP BY ALL
 """
 
 
+def land_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts read back from topic outliers, each once; bad records go to quarantine.
+
+    Of an alert that was sent again, the record with the lowest offset counts.
+    """
+    out = run_folder(spark, "land_alert_messages")
+    decoded = decode_alerts(tables.alert_messages(spark, folder))
+    (decoded.where("error IS NOT NULL")
+     .select("key", "value", "topic", "partition", "offset", "timestamp", F.col("error").alias("reason"))
+     .write.parquet(f"{out}/quarantine"))
+    first = F.min(F.struct("offset", "partition", "producer_id", "ts", F.col("reading_value").alias("value"), "stdev_ratio"))
+    alerts = (decoded.where("error IS NULL").groupBy("alert_id")
+              .agg(first.alias("a"), F.count(F.lit(1)).alias("deliveries"))
+              .select("alert_id", "a.producer_id", "a.ts", "a.value", "a.stdev_ratio", "a.partition", "a.offset",
+                      "deliveries"))
+    alerts.write.parquet(f"{out}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Read position, end, unread records and the oldest of them, per consumer and topic partition."""
     return deliveries.consumer_lag(tables.consumer_positions(spark, folder), tables.messages(spark, folder))

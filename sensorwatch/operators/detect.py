@@ -271,7 +271,7 @@ def sensor_stats(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY,
 
     mean and m2 are null once a NaN or infinite value (after a replaced first
     value) or an undefined saved state has entered the statistics.  With
-    ``state``, keys found there continue from it and keys without rows keep it.
+    ``state``, keys found there continue from it and keys without rows keep it as saved.
     """
     keys, orders, ids = as_list(key), as_list(order), as_list(distinct)
     rows, _ = _prepare(df, keys, orders, value, ids, span)
@@ -285,11 +285,7 @@ def sensor_stats(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY,
         st = state.select(*keys, F.col("n").cast("long").alias("n"),
                           F.col("mean").cast("double").alias("mean"),
                           F.col("m2").cast("double").alias("m2"))
-        ok = is_finite("mean") & is_finite("m2")
-        idle = (st.join(out.select(*keys), on=keys, how="left_anti")
-                .select(*keys, "n", F.when(ok, F.col("mean")).alias("mean"),
-                        F.when(ok, F.col("m2")).alias("m2")))
-        out = out.unionByName(idle)
+        out = out.unionByName(st.join(out.select(*keys), on=keys, how="left_anti"))
     return out
 
 

@@ -117,6 +117,71 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
     return out
 
 
+def decode_alerts(messages: DataFrame) -> DataFrame:
+    """Decode records of the alert topic, whatever their key.
+
+    Adds ``alert_id``, ``producer_id`` (lower case), ``ts``, ``reading_value`` and
+    ``stdev_ratio``, and ``error``: null for a valid record, else why it was rejected.
+    A valid payload is one object with just id, original and stdevRation, whose
+    original has just the four fields of a reading and the same id.
+    """
+    # One-row generators keep later filters from copying the parse; text after the
+    # object displaces the md5 behind it, as in decode_readings.
+    df = messages.select("*", F.inline(F.array(F.struct(F.expr(
+        "try_parse_json(concat('[', cast(value as string), ',\"', md5(value), '\"]'))").alias("_list")))))
+    df = df.select("*", F.inline(F.array(F.struct(F.expr(
+        "if(try_variant_get(_list, '$[1]', 'string') = md5(value), "
+        "try_variant_get(_list, '$[0]', 'map<string,variant>'), null)").alias("_alert")))))
+    df = df.select("*", F.inline(F.array(F.struct(F.expr(
+        "try_variant_get(_alert['original'], '$', 'map<string,variant>')").alias("_reading")))))
+
+    def fact(source: str, field: str) -> list[Column]:
+        item = f"{source}['{field}']"
+        return [F.expr(f"schema_of_variant({item})").alias(f"_k{source}_{field}"),
+                F.expr(f"try_variant_get({item}, '$', 'string')").alias(f"_s{source}_{field}")]
+
+    facts = [*fact("_alert", "id"), *fact("_alert", "stdevRation"),
+             *[x for field in READING_FIELDS for x in fact("_reading", field)],
+             F.expr("array_sort(map_keys(_alert)) = array('id', 'original', 'stdevRation')").alias("_fields"),
+             F.expr("array_sort(map_keys(_reading)) = array('id', 'producerId', 'timestamp', 'value')").alias("_inner"),
+             F.expr("try_variant_get(_reading['timestamp'], '$', 'bigint')").alias("_ms"),
+             F.expr("try_variant_get(_reading['value'], '$', 'double')").alias("_value"),
+             F.expr("try_variant_get(_alert['stdevRation'], '$', 'double')").alias("_ratio")]
+    df = df.select("*", F.inline(F.array(F.struct(*facts))))
+
+    def uuid(source: str, field: str) -> Column:
+        return (F.col(f"_k{source}_{field}") == "STRING") & is_uuid_text(f"_s{source}_{field}")
+
+    def number(source: str, field: str, *texts: str) -> Column:
+        kind = F.col(f"_k{source}_{field}")
+        return _is_number_kind(kind) | ((kind == "STRING") & F.col(f"_s{source}_{field}").isin(*texts))
+
+    def fails(rule: Column) -> Column:
+        return ~F.coalesce(rule, F.lit(False))
+
+    stamp, producer = F.col("_k_reading_timestamp"), F.col("_k_reading_producerId")
+    error = (F.when(F.col("value").isNull(), "null payload")
+             .when(F.length("value") == 0, "empty payload")
+             .when(F.col("_alert").isNull(), "not one JSON object (malformed, repeated field or other value)")
+             .when(fails(F.col("_fields")), "missing or unknown field")
+             .when(fails(uuid("_alert", "id")), "id is not a UUID")
+             .when(fails(number("_alert", "stdevRation", "Infinity")), "ratio is not a number")
+             .when(fails(F.col("_inner")), "original is not a reading")
+             .when(fails(uuid("_reading", "id") & (F.lower("_s_reading_id") == F.lower("_s_alert_id"))),
+                   "original has another id")
+             .when(fails(stamp.isin("VOID", *_INTEGER_TYPES)), "timestamp is not an integer")
+             .when(fails(number("_reading", "value", "Infinity", "-Infinity")), "value is not a number")
+             .when(fails((producer == "VOID") | uuid("_reading", "producerId")), "producerId is not a UUID"))
+    df = df.withColumn("error", error)
+    ok = F.col("error").isNull()
+    return df.select(*messages.columns, F.when(ok, F.lower("_s_alert_id")).alias("alert_id"),
+                     F.when(ok, F.lower("_s_reading_producerId")).alias("producer_id"),
+                     F.when(ok, from_epoch_millis("_ms")).alias("ts"),
+                     F.when(ok, F.coalesce("_value", F.expr("try_cast(_s_reading_value as double)"))).alias("reading_value"),
+                     F.when(ok, F.coalesce("_ratio", F.expr("try_cast(_s_alert_stdevRation as double)"))).alias("stdev_ratio"),
+                     "error")
+
+
 def readings_from_messages(decoded: DataFrame) -> DataFrame:
     """Valid decoded records as readings, without the raw payload."""
     return decoded.where(F.col("error").isNull()).drop("payload", "error")
