@@ -39,9 +39,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+# What can stand between the lines of a key: white space, also escaped, and marks of quotes and comments.
+_BREAK = r"""(?:\\[nrt]|\+(?=\s)|<br */?>|[\s"'>#*|,\\])"""
+# A key runs to its END line.  If that is missing, it runs over its headers and base64 lines, of which the last may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info):\s*+[^\s\\]++)*+"
+    rf"(?:(?:{_BREAK}*+[A-Za-z0-9+/]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/]++)?+={{0,2}})?+)")
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 0),
+    Rule("private_key", PRIVATE_KEY, 0, 0),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 0),
     Rule("host_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,})", 0, 0),
 )
