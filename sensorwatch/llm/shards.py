@@ -1,81 +1,75 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
+"""Even shards that keep linked documents together.
 
-Documents start in shards by hash.  In every pass each group of linked documents
-looks up where its members are and moves to the shard with most of them, as long as that
-shard's quota has room.  A last step makes the counts exact: it moves documents
-without links first, so that it cuts as few groups as it can.
+Documents are linked by a common ``group`` value.  Groups are packed whole, the largest
+first, each into the shard with most room.  Only a group that fits into no shard is cut: one
+part fills the roomiest shard, and the rest is packed like a group of its size.  Each cut
+fills a shard, so there are fewer cuts than shards, however the groups are sized.
+Documents without links fill the places left.
 
-Documents are linked by a common ``group`` value.  A group of more than a
-quarter of a shard is split into parts of that size, as no shard could take it whole.
-Null groups link nothing.  Repeated rows are placed one by one.
+Groups of equal size are alike, so the plan is made from the number of groups of each
+size.  Null groups link nothing.  Repeated rows are placed one by one.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
 from itertools import accumulate
+from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.staging import numbered, row_ids, staged, table
 
 SHARDS = 40
-PASSES = 5
-
-
-def propagate(linked: DataFrame, quotas: list[int], passes: int = PASSES) -> DataFrame:
-    """Move the groups of ``linked`` (row, group, shard) together, within ``quotas``."""
-    for turn in range(passes):
-        held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}  # a row a shard
-        free = F.array(*(F.lit(q - held.get(s, 0)) for s, q in enumerate(quotas)))
-        votes = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
-        size = F.sum("n").over(Window.partitionBy("group"))
-        room = F.get(free, F.col("shard")) + F.col("n") >= F.col("size")
-        best = (votes.withColumn("size", size).groupBy("group").agg(
-            F.count(F.lit(1)).alias("shards"), F.max("size").alias("size"),
-            F.max(F.when(room, F.struct("n", F.xxhash64("group", "shard"), "shard"))).alias("best"))
-            .where("shards > 1 and best is not null")
-            .select("group", F.col("best.shard").alias("target"), (F.col("size") - F.col("best.n")).alias("coming")))
-        best = staged(best, "targets")
-        wanted = {r["target"]: r["n"] for r in best.groupBy("target").agg(F.sum("coming").alias("n")).collect()}
-        if not wanted:
-            break
-        # Where more want in than fit, groups are admitted by hash in that proportion.
-        admitted = F.array(*(F.lit(max(0.0, min(1.0, (q - held.get(s, 0)) / wanted.get(s, 1))))
-                             for s, q in enumerate(quotas)))
-        draw = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
-        moves = best.where(draw < F.get(admitted, F.col("target"))).select("group", "target")
-        linked = staged(linked.join(moves, "group", "left")
-                        .select("row", "group", F.coalesce("target", "shard").alias("shard")), "linked")
-    return linked
-
-
-def level(placed: DataFrame, quotas: list[int]) -> DataFrame:
-    """Give every row of ``placed`` (row, shard, is_linked, ...) a slot, and each shard its quota.
-
-    Rows beyond a shard's quota, unlinked ones first, fill the places left in others.
+
+
+def pack(counts: dict[int, int], quotas: list[int]) -> tuple[dict[int, list[tuple[int, int]]], list[list[tuple[int, int]]]]:
+    """Places for ``counts[size]`` groups of each size in shards with room for ``quotas`` rows.
+
+    Returns runs and cuts.  ``runs[size]`` lists (number of groups, shard) for the groups of that
+    size in turn; shard -1 - i stands for the group that ``cuts[i]`` divides into (rows, shard).
+    The last of ``cuts`` holds the places left.
     """
-    placed = staged(placed.withColumn("__kind", F.col("shard") * 2 + F.when(F.col("is_linked"), 0).otherwise(1)), "placed")
-    counts = {r["__kind"]: r["count"] for r in placed.groupBy("__kind").count().collect()}  # two rows a shard
-    linked = [counts.get(2 * s, 0) for s in range(len(quotas))]
-    total = [n + counts.get(2 * s + 1, 0) for s, n in enumerate(linked)]
-    over = [0, *accumulate(max(0, n - q) for n, q in zip(total, quotas))]
-    gaps = [0, *accumulate(max(0, q - n) for n, q in zip(total, quotas))]
-
-    def of(values: list[int], i: str | F.Column) -> F.Column:
-        return F.get(F.array(*(F.lit(int(v)).cast("long") for v in values)), i)
-
-    bounds = F.array(*(F.lit(g).cast("long") for g in gaps[1:]))
-    return (numbered(placed, "__kind", "row", "__n")
-            .withColumn("__slot", F.col("__n") + F.when(F.col("is_linked"), 0).otherwise(of(linked, F.col("shard"))))
-            .withColumn("__over", F.col("__slot") - of(quotas, F.col("shard")))
-            .withColumn("__place", F.col("__over") + of(over, F.col("shard")))
-            .withColumn("__to", F.when(F.col("__over") < 0, F.col("shard"))
-                        .otherwise(F.size(F.filter(bounds, lambda b: b <= F.col("__place")))))
-            .withColumn("slot", F.when(F.col("__over") < 0, F.col("__slot"))
-                        .otherwise(of(total, F.col("__to")) + F.col("__place") - of(gaps, F.col("__to"))))
-            .withColumn("shard", F.col("__to").cast("int"))
-            .drop("__kind", "__n", "__slot", "__over", "__place", "__to"))
+    free, runs, cuts = list(quotas), {size: [] for size in counts}, []
+    # Size, number of groups, and the cut that a rest belongs to.
+    due = [(-size, n, -1) for size, n in counts.items()]
+    heapify(due)
+    while due:
+        size, n, cut = heappop(due)
+        size = -size
+        roomy = sorted(range(len(free)), key=lambda s: -free[s])
+        if cut >= 0:
+            rows = min(size, free[roomy[0]])
+            cuts[cut].append((rows, roomy[0]))
+            free[roomy[0]] -= rows
+            if rows < size:
+                heappush(due, (rows - size, 1, cut))
+            continue
+        # An even share each, then wherever there is room.
+        for most in (-(-n // len(free)), n):
+            for shard in roomy:
+                fitting = min(n, most, free[shard] // size)
+                if fitting:
+                    runs[size].append((fitting, shard))
+                    free[shard] -= fitting * size
+                    n -= fitting
+        if n:
+            cuts.append([])
+            runs[size].append((1, -len(cuts)))
+            heappush(due, (-size, 1, len(cuts) - 1))
+            if n > 1:
+                heappush(due, (-size, n - 1, -1))
+    return runs, [*cuts, [(rows, shard) for shard, rows in enumerate(free)]]
+
+
+def _pick(runs: Column, place: Column) -> Column:
+    """The shard of the first of ``runs`` (end, shard) that ends after ``place``."""
+    return F.get(F.filter(runs, lambda r: r["end"] > place), F.lit(0))["shard"]
+
+
+def _ends(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    return list(zip(accumulate(n for n, _ in runs), (shard for _, shard in runs)))
 
 
 def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -83,19 +77,31 @@ def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Shard sizes differ by one row at most; slots count from 0 in every shard.
     """
+    spark = documents.sparkSession
     rows = staged(documents.withColumn("row", row_ids()), "rows")
     n = rows.count()
-    quotas = [n // shards + (s < n % shards) for s in range(shards)]
-    limit = max(2, n // shards // 4)
-    sizes = (rows.where("group is not null").groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select("group", F.ceil(F.col("n") / limit).alias("parts")))
-    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    linked = rows.select("row", "group").join(sizes, "group").select(
-        "row", F.xxhash64("group", F.pmod(F.xxhash64("row", F.lit(1)), "parts")).alias("group"), start.alias("shard"))
-    moved = propagate(staged(linked, "linked"), quotas).select("row", F.col("shard").alias("__shard"))
-    placed = rows.join(moved, "row", "left").select(
-        *rows.columns, F.coalesce("__shard", start).alias("shard"), F.col("__shard").isNotNull().alias("is_linked"))
-    return level(placed, quotas).drop("row", "is_linked")
+    groups = staged(rows.where("group is not null").groupBy("group").agg(F.count(F.lit(1)).alias("__size"))
+                    .where("__size > 1").withColumn("row", row_ids()), "groups")
+    counts = {r["__size"]: r["count"] for r in groups.groupBy("__size").count().collect()}  # a row a size
+    runs, cuts = pack(counts, [n // shards + (s < n % shards) for s in range(shards)])
+    kind = "array<struct<end: long, shard: int>>"
+    by_size = spark.createDataFrame([(size, _ends(r)) for size, r in runs.items()], f"__size long, __runs {kind}")
+    by_cut = spark.createDataFrame([(-1 - i, _ends(r)) for i, r in enumerate(cuts)], f"__to int, __runs {kind}")
+    homes = (numbered(groups, "__size", "row", "__place").join(by_size, "__size")
+             .select("group", _pick(F.col("__runs"), F.col("__place")).alias("__to")))
+    placed = staged(rows.join(homes, "group", "left").select(
+        *rows.columns, F.coalesce("__to", F.lit(-len(cuts))).alias("__to")), "placed")
+    # Unlinked rows take the places left in large steps, so that neighbours spread over the shards.
+    left = max(1, sum(free for free, _ in cuts[-1]))
+    step = max(1, min(int(left * 0.618), 2**62 // left))
+    while gcd(step, left) > 1:
+        step -= 1
+    place = F.when(F.col("__to") == -len(cuts), F.col("__place") * step % left).otherwise(F.col("__place"))
+    divided = (numbered(placed.where("__to < 0"), "__to", "row", "__place").join(F.broadcast(by_cut), "__to")
+               .withColumn("shard", _pick(F.col("__runs"), place)))
+    whole = placed.where("__to >= 0").withColumn("shard", F.col("__to"))
+    columns = [*rows.columns, "shard"]
+    return numbered(staged(whole.select(columns).union(divided.select(columns)), "sharded"), "shard", "row", "slot").drop("row")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
