@@ -39,11 +39,13 @@ def _snapshot(spark, root: str, batch_id: int) -> DataFrame | None:
         return None
 
 
-def score_batch(batch: DataFrame, state: DataFrame | None, key: list[str], order: str, value: str,
-                distinct: str | None, threshold: float, span: int) -> tuple[DataFrame, DataFrame]:
+def score_batch(batch: DataFrame, state: DataFrame | None, key: list[str], orders: list[str], value: str,
+                distinct: str | None, threshold: float, span: int,
+                late_rule: bool = True) -> tuple[DataFrame, DataFrame]:
     """Score one micro-batch against the snapshot; returns (rows with status,
     next snapshot)."""
-    if state is not None:
+    order = orders[0]
+    if state is not None and late_rule:
         last = state.select(*key, F.col("last").alias("_last"))
         rows = join_small(batch, last, on=key, how="left")
     else:
@@ -54,7 +56,7 @@ def score_batch(batch: DataFrame, state: DataFrame | None, key: list[str], order
     rows = rows.withColumn("status", status).drop("_last")
     fresh = rows.where(F.col("status") == STATUS_SCORED).drop("status")
     moments = state.select(*key, "n", "mean", "m2") if state is not None else None
-    scored = score(fresh, key=key, order=order, value=value, distinct=distinct, threshold=threshold,
+    scored = score(fresh, key=key, order=orders, value=value, distinct=distinct, threshold=threshold,
                    state=moments, span=span).withColumn("status", F.lit(STATUS_SCORED))
     aside = (rows.where(F.col("status") != STATUS_SCORED)
              .withColumn(value, F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
@@ -62,7 +64,7 @@ def score_batch(batch: DataFrame, state: DataFrame | None, key: list[str], order
              .withColumn("is_outlier", F.lit(False))
              .withColumn("n_before", F.lit(-1).cast("long")))
     out = scored.unionByName(aside.select(*scored.columns))
-    stats = sensor_stats(fresh, key=key, order=order, value=value, distinct=distinct, state=moments,
+    stats = sensor_stats(fresh, key=key, order=orders, value=value, distinct=distinct, state=moments,
                          span=span)
     new_last = fresh.groupBy(*key).agg(F.max(order).cast("long").alias("_new_last"))
     nxt = stats.join(new_last, on=key, how="left")
@@ -76,18 +78,22 @@ def score_batch(batch: DataFrame, state: DataFrame | None, key: list[str], order
 
 
 def run_bucketed_scorer(stream: DataFrame, target: str, checkpoint: str, *,
-                        key: Sequence[str] | str = ("sensor_id", "metric"), order: str = "seq",
+                        key: Sequence[str] | str = ("sensor_id", "metric"), order: Sequence[str] | str = "seq",
                         value: str = "value", distinct: str | None = "reading_id",
                         alert_columns: Sequence[str] = ("reading_id", "sensor_id", "metric", "seq", "ts",
                                                         "producer_id", "value", "stdev_ratio"),
-                        threshold: float = 4.0, span: int = DEFAULT_SPAN, trigger: dict | None = None):
+                        threshold: float = 4.0, span: int = DEFAULT_SPAN, trigger: dict | None = None,
+                        late_rule: bool = True):
     """Score a stream of readings with the batch detector per micro-batch.
 
+    ``late_rule=False`` scores every row, for order values that start anew in
+    places (offsets of several topic partitions) from sources that never repeat a row.
+
     Writes ``target/scored``, ``target/late``, ``target/alerts`` and alert
     messages to ``target/outliers`` per batch id, like the state-store scorer;
     state snapshots go to ``checkpoint/state``.  Returns the StreamingQuery.
     """
-    keys = as_list(key)
+    keys, orders = as_list(key), as_list(order)
     state_root = f"{checkpoint}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +102,7 @@ def run_bucketed_scorer(stream: DataFrame, target: str, checkpoint: str, *,
         if prev is None and batch_id > 0:
             raise RuntimeError(f"state snapshot of batch {batch_id - 1} is missing")
         # Not cached: the first batch of a stored table is the whole table.
-        out, nxt = score_batch(batch, prev, keys, order, value, distinct, threshold, span)
+        out, nxt = score_batch(batch, prev, keys, orders, value, distinct, threshold, span, late_rule)
         write_batch(out.where(F.col("status") == STATUS_SCORED), f"{target}/scored", batch_id)
         scored = spark.read.parquet(f"{target}/scored/batch_id={batch_id}")
         write_batch(out.where(F.col("status") != STATUS_SCORED), f"{target}/late", batch_id)

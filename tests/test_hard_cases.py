@@ -103,6 +103,21 @@ def test_key_in_two_partitions_loses_no_record(spark, tmp_path):
     assert {r.value for r in scored.where("is_outlier").collect()} == {1.5, 900.0}
 
 
+def test_detector_splits_a_hot_sensor_over_tasks(spark, tmp_path):
+    """No plan of the detector application hands a sensor's rows to one Python task."""
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    source = str(tmp_path / "in")
+    spark.createDataFrame([(KEY.encode(), b'{"value":1.0}', "use", 0, i, dt.datetime(2026, 3, 2)) for i in range(5)],
+                          schema).write.parquet(source)
+    detector, quarantined = apps.run_detector(
+        read_folder_stream(spark, source, spark.read.parquet(source).schema), str(tmp_path / "out"),
+        str(tmp_path / "checkpoint"), trigger={"availableNow": True})
+    for query in (detector, quarantined):
+        query.awaitTermination()
+    assert detector.lastProgress["stateOperators"] == []
+    assert apps.read_batches(spark, str(tmp_path / "out/scored")).count() == 5
+
+
 def test_consumer_lag(spark):
     now = dt.datetime(2026, 3, 2)
     later = now + dt.timedelta(hours=1)
