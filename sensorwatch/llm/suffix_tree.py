@@ -10,10 +10,10 @@ scored in the longest context kept.  A text is its words and an end mark.
 Without a context, a word has its own count, discounted and smoothed with the
 probability that the tree gives its letters.
 
-Words are counted once over all training texts; the letters' contexts are
-learned from those counts, and each distinct word is scored once.  The most
-frequent words reach the documents by a broadcast of fixed size, all others
-by a join.  Contexts between words hold frequent words only.
+The tests are the same for every amount of text, and all contexts that pass them are kept, so
+the tree grows with the texts.  It is never held in one place: each distinct word
+and each distinct run of three words is scored once, in tables, and joined to the documents.
+Words are known by 64-bit hashes there.
 
 A-Z count as a-z; words are split at ASCII white space.  Null texts count as empty: they hold the end
 only.  Repeated rows are scored alike.  Without training texts every symbol is equally likely.
@@ -23,13 +23,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import repeat
-from math import log, log10
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,47 +39,46 @@ END = b"\n"
 SYMBOLS = 256
 # Nats by which a context must improve on the shorter one, for each of its symbols.
 DIVERGENCE = 3.0
-# Contexts kept at most, those with the largest gain first.
-STATES = 60_000
 # Part of each known word's count that is given to words by their letters.
 DISCOUNT = 0.6
-# Words sent to every task; their numbers, from 1, fit into WORD_BITS.
-FREQUENT_WORDS = 100_000
-WORD_BITS = 17
-# Nats that a next word must save in its context, for each training token.  All savings of
-# one context length are at most what the texts cost without it, about 10 nats a token, so
-# this bounds the number of next words kept, however large the corpus is.
-SAVING = 2e-6
-_HELD_TOKENS = 4_000_000
 _HELD_WORDS = 300_000
-_PARTS = {"word": pa.binary(), "n": pa.int64(), "n_tokens": pa.int64(),
-          "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+_HELD_TEXTS = 1_000
+
+
+def word_ids(words: list[bytes]) -> np.ndarray:
+    """A hash of each word; 0 stands for no word."""
+    hashes = hash_array(np.array(words, object), categorize=False).view(np.int64)
+    return np.where(hashes == 0, 1, hashes)
+
+
+def split(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """Distinct words of all texts (word, n, trained), where ``trained`` counts rows with ``train``."""
+    """Distinct words of all texts (id, word, trained), where ``trained`` counts rows with ``train``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, trained = Counter(), Counter()
+        trained = Counter()
 
         def flush() -> pa.RecordBatch:
-            words = list(seen.keys() | trained.keys())
+            words = list(trained)
             rows = pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), pa.array([seen[w] + trained[w] for w in words], pa.int64()),
-                 pa.array([trained[w] for w in words], pa.int64())], names=["word", "n", "trained"])
-            seen.clear()
+                [pa.array(word_ids(words)), pa.array(words, pa.binary()), pa.array(trained.values(), pa.int64())],
+                names=["id", "word", "trained"])
             trained.clear()
             return rows
 
         for batch in batches:
             for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
-                (trained if train else seen).update((text or "").encode().lower().split())
-                if len(seen) + len(trained) > _HELD_WORDS:
+                words = [*split(text), END]
+                trained.update(words if train else dict.fromkeys(words, 0))
+                if len(trained) > _HELD_WORDS:
                     yield flush()
         yield flush()
 
-    return (documents.select("text", "train").mapInArrow(count, "word binary, n long, trained long")
-            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained")))
+    return (documents.select("text", "train").mapInArrow(count, "id long, word binary, trained long")
+            .groupBy("id", "word").agg(F.sum("trained").alias("trained")))
 
 
 def windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,10 +97,6 @@ def windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return owner[place > 0], found[place > 0]
 
 
-def as_bytes(window: int) -> bytes:
-    return window.to_bytes(8, "big").lstrip(b"\0")
-
-
 def chunks(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.Table]:
     """The rows of ``batches`` in larger tables, over which repeated windows add up."""
     held, size = [], 0
@@ -117,252 +110,136 @@ def chunks(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
-def count_grams(words: DataFrame) -> DataFrame:
-    """How often each symbol follows each longest context (gram, n)."""
+def word_grams(words: DataFrame) -> DataFrame:
+    """Each symbol of each word with its longest context (id, trained, gram)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             owner, found = windows(chunk.column("word").to_pylist())
-            grams, place = np.unique(found, return_inverse=True)
-            n = np.bincount(place, chunk.column("trained").to_numpy()[owner]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(map(as_bytes, grams.tolist()), pa.binary()), pa.array(n)],
-                                             names=["gram", "n"])
+            yield from pa.table({"id": chunk.column("id").to_numpy()[owner], "trained": chunk.column("trained").to_numpy()[owner],
+                                 "gram": found.astype(np.int64)}).to_batches(100_000)
+
+    return words.select("id", "word", "trained").mapInArrow(find, "id long, trained long, gram long")
+
 
-    return (words.select("word", "trained").mapInArrow(count, "gram binary, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+def _last(gram: str, symbols: int) -> Column:
+    return F.col(gram).bitwiseAND((1 << 8 * symbols) - 1)
 
 
-def grow(grams: DataFrame) -> DataFrame:
-    """The tree: context, rest (share left to the shorter context), and per symbol seen its probability.
+def score_grams(grams: DataFrame) -> DataFrame:
+    """log10 probability of the last symbol of each of ``grams`` (gram, n) in its longest context kept.
 
-    A kept context's shorter contexts are kept too, so that every chain of
-    contexts ends in the empty one.
+    ``n`` counts training words, and can be 0.  A kept context's shorter contexts are
+    kept too, so that every chain of contexts ends in the empty one.
     """
-    grams = staged(grams, "grams")
-    levels, shorter = [], None
+    levels: list[DataFrame] = []
     for depth in range(DEPTH + 1):
-        rows = (grams.where(F.length("gram") > depth)
-                .groupBy(F.expr(f"substring(gram, length(gram) - {depth}, {depth + 1})").alias("gram"))
+        rows = (grams.where(F.col("gram") >= 1 << 8 * depth).groupBy(_last("gram", depth + 1).alias("gram"))
                 .agg(F.sum("n").alias("n"))
-                .withColumn("context", F.expr(f"substring(gram, 1, {depth})"))
-                .withColumn("symbol", F.expr(f"substring(gram, {depth + 1}, 1)")))
-        sums = rows.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+                .select("gram", "n", F.shiftright("gram", 8).alias("context"), _last("gram", depth).alias("tail")))
+        sums = rows.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.when(F.col("n") > 0, 1)).alias("kinds"))
         rows = rows.join(sums, "context")
-        if shorter is None:
-            rows = rows.withColumn("before", F.lit(1 / SYMBOLS))
+        if levels:
+            rows = rows.join(levels[-1].select(F.col("gram").alias("tail"), F.col("p").alias("before")), "tail")
         else:
-            rows = rows.withColumn("tail", F.expr("substring(gram, 2)")).join(
-                shorter.select(F.col("gram").alias("tail"), F.col("p").alias("before")), "tail")
-        shorter = staged(rows.select(
-            "gram", "context", "symbol", "n", "before", (F.col("kinds") / (F.col("total") + F.col("kinds"))).alias("rest"),
-            ((F.col("n") + F.col("kinds") * F.col("before")) / (F.col("total") + F.col("kinds"))).alias("p")), "level")
-        levels.append(shorter.groupBy("context").agg(
-            (F.sum(F.col("n") * F.ln(F.col("p") / F.col("before"))) - DIVERGENCE * F.count(F.lit(1))).alias("gain"),
-            F.first("rest").alias("rest"), F.collect_list(F.struct("symbol", "p")).alias("symbols")))
-    kept = levels[-1].where("gain > 0")
-    tree = kept
-    for level in reversed(levels[:-1]):
-        longer = kept.groupBy(F.expr("substring(context, 2)").alias("context")).agg(F.max("gain").alias("above"))
-        kept = (level.join(longer, "context", "left").withColumn("gain", F.greatest("gain", "above")).drop("above")
-                .where((F.col("gain") > 0) | (F.length("context") == 0)))
-        tree = tree.union(kept)
-    return tree.orderBy(F.length("context") > 0, F.desc("gain"), F.length("context"), "context").limit(STATES)
-
-
-class SuffixTree:
-    """The kept contexts, for scoring words.  Only the tasks that score build the lookups."""
-
-    def __init__(self, tree: pa.Table) -> None:
-        self.tree = tree
-
-    @cached_property
-    def rest(self) -> dict[bytes, float]:
-        return dict(zip(self.tree.column("context").to_pylist(), np.log10(self.tree.column("rest").to_numpy()).tolist()))
-
-    @cached_property
-    def log(self) -> dict[bytes, float]:
-        return {context + s["symbol"]: log10(s["p"]) for context, symbols in
-                zip(self.tree.column("context").to_pylist(), self.tree.column("symbols")) for s in symbols.as_py()}
-
-    def symbol(self, gram: bytes) -> float:
-        """log10 probability of a gram's last byte in its longest kept context."""
-        total = 0.0
-        for start in range(len(gram)):
-            if gram[start:-1] in self.rest:
-                p = self.log.get(gram[start:])
-                if p is not None:
-                    return total + p
-                total += self.rest[gram[start:-1]]
-        return total - log10(SYMBOLS)
-
-    def words(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word and its end, after a space."""
-        owner, found = windows(words)
-        grams, place = np.unique(found, return_inverse=True)
-        scores = np.array([self.symbol(as_bytes(g)) for g in grams.tolist()])
-        return np.bincount(owner, scores[place], len(words))
-
-
-def score_words(words: DataFrame, tree: SuffixTree, tokens: int, kinds: int) -> DataFrame:
-    """Per word: trained, base (log10 of its smoothed share of all tokens) and score."""
-    shared = words.sparkSession.sparkContext.broadcast(tree)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            trained = chunk.column("trained").to_numpy()
-            letters = shared.value.words(chunk.column("word").to_pylist())
-            seen = np.maximum(trained - DISCOUNT, 0) + DISCOUNT * kinds * 10 ** letters
-            yield from pa.table({
-                "word": chunk.column("word"), "n": chunk.column("n"), "trained": trained,
-                "base": np.log10((trained + 0.5) / (tokens + 0.5 * (kinds + 1))),
-                # A word too long for floating point keeps its letters' score.
-                "score": np.where(seen > 1e-290, np.log10(np.maximum(seen, 1e-290) / max(tokens, 1)), letters)
-                if tokens else letters}).to_batches()
-
-    return words.mapInArrow(score, "word binary, n long, trained long, base double, score double")
-
-
-def contexts(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two-word and the one-word context of each word of a text; 0 where a word in it has no number.
-
-    ``numbers`` ends with the end mark's, which also stands before the first word.
-    """
-    one = np.concatenate((numbers[-1:], numbers[:-1]))
-    before = np.concatenate(([0], one[:-1]))
-    return np.where((one > 0) & (before > 0), before << WORD_BITS | one, 0), one
-
-
-def count_followers(documents: DataFrame, frequent: Broadcast, pairs: Broadcast | None = None) -> DataFrame:
-    """How often each frequent word, or any other as 0, follows each context (context, word, n).
-
-    Contexts are one word long, or two if ``pairs`` has the sorted pairs of words that are
-    frequent enough.  Three words can only be so if both pairs in them are: other
-    contexts are left out, and other next words count as 0.
+            rows = rows.withColumn("before", F.lit(1 / SYMBOLS))
+        size = F.greatest(F.col("total") + F.col("kinds"), F.lit(1))
+        levels.append(staged(rows.select(
+            "gram", "context", "tail", "n", "before", (F.col("kinds") / size).alias("rest"),
+            F.when(F.col("total") > 0, (F.col("n") + F.col("kinds") * F.col("before")) / size)
+            .otherwise(F.col("before")).alias("p")), "level"))
+    kept: list[DataFrame] = []
+    for depth in range(DEPTH, 0, -1):
+        gain = F.sum(F.col("n") * F.ln(F.col("p") / F.col("before")) - DIVERGENCE)
+        found = levels[depth].where("n > 0").groupBy("context").agg(gain.alias("gain")).where("gain > 0").select("context")
+        if kept:
+            found = found.union(kept[-1].select(_last("context", depth))).distinct()
+        kept.append(staged(found, "contexts"))
+    scores = [levels[0].select("gram", F.log10("p").alias("log"))]
+    for level, contexts in zip(levels[1:], reversed(kept)):
+        shorter = scores[-1].select(F.col("gram").alias("tail"), F.col("log").alias("shorter"))
+        scores.append(staged(
+            level.join(contexts.withColumn("kept", F.lit(True)), "context", "left").join(shorter, "tail")
+            .select("gram", F.when(F.col("kept") & (F.col("n") > 0), F.log10("p"))
+                    .when(F.col("kept"), F.log10("rest") + F.col("shorter")).otherwise(F.col("shorter")).alias("log")), "letters"))
+    result = scores[0]
+    for more in scores[1:]:
+        result = result.union(more)
+    return result
+
+
+def score_words(words: DataFrame, tokens: int, kinds: int) -> DataFrame:
+    """Per word: id, known, base (log10 of its smoothed share of all tokens) and score."""
+    grams = word_grams(words)
+    scores = score_grams(staged(grams.groupBy("gram").agg(F.sum("trained").alias("n")), "grams"))
+    letters = grams.join(scores, "gram").groupBy("id").agg(F.sum("log").alias("letters"))
+    trained = F.col("trained")
+    seen = F.greatest(trained - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * F.pow(F.lit(10.0), F.col("letters"))
+    # A word too long for floating point keeps its letters' score.
+    score = F.when(seen > 1e-290, F.log10(seen) - F.log10(F.lit(float(max(tokens, 1))))).otherwise(F.col("letters"))
+    return words.join(letters, "id").select(
+        "id", (trained > 0).cast("long").alias("known"),
+        F.log10((trained + 0.5) / (tokens + 0.5 * (kinds + 1))).alias("base"),
+        (score if tokens else F.col("letters")).alias("score"))
+
+
+def word_runs(documents: DataFrame) -> DataFrame:
+    """Each word of each text and its end, with the two words before (row, doc_id, train, first, second, word).
+
+    The end mark also stands before the first word, which has no ``first`` (0).
+    Only the end's row holds the document's id.
     """
+    end = word_ids([END])[0]
 
-    def common(keys: np.ndarray) -> np.ndarray:
-        known = pairs.value
-        return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held or [np.empty(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found >> WORD_BITS), pa.array(found & (1 << WORD_BITS) - 1), pa.array(n, pa.int64())],
-                names=["context", "word", "n"])
-
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column("text"):
-                numbers = frequent.value.numbers((text.as_py() or "").encode().lower().split())
-                two, one = contexts(numbers)
-                if pairs is None:
-                    held.append((one << WORD_BITS | numbers)[one > 0])
-                else:
-                    usable = common(two)
-                    two, one, numbers = two[usable], one[usable], numbers[usable]
-                    held.append(two << WORD_BITS | np.where(common(one << WORD_BITS | numbers), numbers, 0))
-                size += len(held[-1])
-                if size > _HELD_TOKENS:
-                    yield flush()
-                    held, size = [], 0
-        yield flush()
+            for start in range(0, batch.num_rows, _HELD_TEXTS):
+                part = batch.slice(start, _HELD_TEXTS)
+                texts = [[*split(text), END] for text in part.column("text").to_pylist()]
+                lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+                ends, owner = np.cumsum(lengths) - 1, np.repeat(np.arange(len(texts)), lengths)
+                ids = word_ids([word for words in texts for word in words])
+                before = np.concatenate(([0, end], ids))
+                first = before[:-2].copy()
+                first[ends - lengths + 1] = 0
+                is_end = np.zeros(len(ids), bool)
+                is_end[ends] = True
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(pa.array(owner)), part.column("doc_id").take(pa.array(owner, mask=~is_end)),
+                     part.column("train").take(pa.array(owner)), pa.array(first), pa.array(before[1:-1]), pa.array(ids)],
+                    names=["row", "doc_id", "train", "first", "second", "word"])
 
-    return documents.where("train").select("text").mapInArrow(count, "context long, word long, n long")
-
-
-def frequent_followers(followers: DataFrame, tokens: int, name: str) -> DataFrame:
-    """Next words frequent enough to save their cost, with their context's total and kinds of next words."""
-    whole = Window.partitionBy("context")
-    return staged(followers.repartition("context").groupBy("context", "word").agg(F.sum("n").alias("n"))
-                  .withColumns({"total": F.sum("n").over(whole), "kinds": F.count(F.lit(1)).over(whole)})
-                  .where((F.col("word") > 0) & (F.col("n") >= least_saving(tokens) / log(2.5 * max(tokens, 2)))), name)
-
-
-def count_contexts(documents: DataFrame, frequent: Broadcast, tokens: int) -> DataFrame:
-    """The frequent followers of one-word and two-word contexts."""
-    one = frequent_followers(count_followers(documents, frequent), tokens, "after-one")
-    pairs = one.select(F.shiftleft("context", WORD_BITS).bitwiseOR(F.col("word")).alias("pair")).toArrow()
-    # No pair is negative, so the first entry only keeps the array from being empty.
-    known = np.sort(np.append(pairs.column("pair").to_numpy(), -1))
-    shared = documents.sparkSession.sparkContext.broadcast(known)
-    return one.union(frequent_followers(count_followers(documents, frequent, shared), tokens, "after-two"))
-
-
-def least_saving(tokens: int) -> float:
-    return max(DIVERGENCE, SAVING * tokens)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("row", "doc_id", "train", "text").mapInArrow(
+        find, f"row long, doc_id {kind}, train boolean, first long, second long, word long")
 
 
-def grow_words(followers: DataFrame, words: DataFrame, tokens: int) -> tuple[pa.Table, pa.Table]:
-    """The contexts between words: (key, log) of each next word kept, and of each context's rest.
+def in_context(rows: DataFrame, *context: str) -> DataFrame:
+    """Replace ``score``, the log10 probability of a next word in the shorter context, by that in ``context``.
 
-    ``followers`` is from :func:`count_contexts`.  ``words`` (word, own) has each frequent word's probability without a context.  The rest
-    scales the shorter context's probabilities of all words that are not kept.
+    ``n`` counts the next word there in training texts.  The context keeps the next words that save their
+    cost; the rest scales the shorter context's probabilities of all others.
     """
-    least, rows = least_saving(tokens), followers.join(words, "word")
-
-    def kept(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        p = (F.col("n") + F.col("kinds") * F.col("before")) / (F.col("total") + F.col("kinds"))
-        grams = staged(rows.withColumn("p", p).where(F.col("n") * F.ln(F.col("p") / F.col("before")) >= least)
-                       .select("context", "word", "before", "p"), name)
-        left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("p", "before")]
-        return grams, grams.groupBy("context").agg((left[0] / left[1]).alias("rest"))
-
-    one, one_rest = kept(rows.where(F.col("context") < 1 << WORD_BITS).withColumn("before", F.col("own")), "one-word")
-    longer = (rows.where(F.col("context") >= 1 << WORD_BITS)
-              .withColumn("last", F.col("context").bitwiseAND((1 << WORD_BITS) - 1))
-              .join(one.select(F.col("context").alias("last"), "word", "p"), ["last", "word"], "left")
-              .join(one_rest.withColumnRenamed("context", "last"), "last", "left")
-              .withColumn("before", F.coalesce("p", F.col("rest") * F.col("own"), "own")))
-    two, two_rest = kept(longer, "two-word")
-    gram = F.shiftleft("context", WORD_BITS).bitwiseOR(F.col("word")).alias("key")
-    return (one.union(two).select(gram, F.log10("p").alias("log")).toArrow(),
-            one_rest.union(two_rest).select(F.col("context").alias("key"), F.log10("rest").alias("log")).toArrow())
-
-
-class FrequentWords:
-    """Numbers and scores of the most frequent words; number 0 stands for all others."""
-
-    def __init__(self, words: pa.Table) -> None:
-        self.number = {w: i for i, w in enumerate(words.column("word").to_pylist(), 1)}
-        self.known, self.base, self.score = (
-            np.concatenate(([0], words.column(c).to_numpy())) for c in ("trained", "base", "score"))
-        self.known = (self.known > 0).astype(np.int64)
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """The number of each word and of the end mark."""
-        return np.fromiter(map(self.number.get, [*words, END], repeat(0)), np.int64, len(words) + 1)
-
-
-class Lookup:
-    """Values of sorted keys; others have none."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        keys, values = rows.column("key").to_numpy(), rows.column("log").to_numpy()
-        order = np.argsort(keys)
-        # The last key is larger than any other, so that every search ends at a key.
-        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.values = np.append(values[order], 0.0)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are known, and the values there."""
-        at = np.searchsorted(self.keys, keys)
-        return self.keys[at] == keys, self.values[at]
-
-
-def score_text(numbers: np.ndarray, own: np.ndarray, grams: Lookup, rests: Lookup) -> float:
-    """log10 probability of a text, each word in its longest context, without what words numbered 0 have of their own."""
-    total, places = 0.0, np.arange(len(numbers))
-    for context in contexts(numbers):
-        state, rest = rests.find(context[places])
-        inside = places[state]
-        hit, p = grams.find(context[inside] << WORD_BITS | numbers[inside])
-        total += np.where(hit, p, rest[state]).sum()
-        done = np.zeros(len(numbers), bool)
-        done[inside[hit]] = True
-        places = places[~done[places]]
-    return float(total + own[numbers[places]].sum())
+    whole = Window.partitionBy(*context)
+    before = F.pow(F.lit(10.0), F.col("score"))
+    rows = rows.withColumns({"__total": F.sum("n").over(whole), "__kinds": F.count(F.when(F.col("n") > 0, 1)).over(whole)})
+    rows = rows.withColumn("__p", F.when(F.col("n") > 0, (F.col("n") + F.col("__kinds") * before) / (F.col("__total") + F.col("__kinds"))))
+    rows = rows.withColumn("__kept", F.coalesce(
+        F.col("n") * (F.ln("__p") - F.col("score") * log(10)) >= DIVERGENCE, F.lit(False)))
+    left = [F.greatest(1 - F.coalesce(F.sum(F.when(F.col("__kept"), p)).over(whole), F.lit(0.0)), F.lit(1e-9))
+            for p in (F.col("__p"), before)]
+    return (rows.withColumn("__rest", F.log10(left[0] / left[1]))
+            .withColumn("score", F.when(F.col("__kept"), F.log10("__p")).otherwise(F.col("score") + F.col("__rest")))
+            .drop("__total", "__kinds", "__p", "__kept", "__rest"))
+
+
+def score_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """known, base and score of the last word of each distinct run (first, second, word, n)."""
+    pairs = runs.groupBy("second", "word").agg(F.sum("n").alias("n")).join(words.withColumnRenamed("id", "word"), "word")
+    pairs = staged(in_context(pairs, "second").drop("n"), "pairs")
+    rows = runs.join(pairs, ["second", "word"])
+    longer = in_context(rows.where("first != 0"), "first", "second")
+    return longer.unionByName(rows.where("first = 0")).drop("n")
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -371,58 +248,16 @@ def score_documents(documents: DataFrame) -> DataFrame:
     Returns doc_id, train, n_tokens, n_known, train_tokens, base_score (from word
     shares alone) and score, both the log10 probability of the whole text.
     """
-    spark = documents.sparkSession
-    ends = (documents.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("train"), 1)).alias("trained"))
-            .select(F.lit(END).alias("word"), "n", "trained"))
-    words = staged(count_words(documents).union(ends), "words")
+    words = staged(count_words(documents), "words")
     tokens, kinds = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count(F.when(F.col("trained") > 0, 1))).first()
-    tree = SuffixTree(grow(count_grams(words.where("trained > 0"))).select("context", "rest", "symbols").toArrow())
-    scores = staged(score_words(words, tree, tokens, kinds), "word-scores")
-    common = FrequentWords(scores.orderBy(F.desc(F.col("word") == F.lit(END)), F.desc("trained"), F.desc("n"), "word")
-                           .limit(FREQUENT_WORDS).toArrow())
-    frequent = spark.sparkContext.broadcast(common)
-    own = spark.createDataFrame(pa.table({"word": np.arange(1, len(common.score)), "own": 10 ** common.score[1:]}),
-                                "word long, own double")
-    between = spark.sparkContext.broadcast(
-        tuple(map(Lookup, grow_words(count_contexts(documents, frequent, tokens), own, tokens))))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document a row with its sums over frequent words, and a row for each other word."""
-        common, (grams, rests) = frequent.value, between.value
-        for batch in batches:
-            out: list[tuple] = []
-            for place, text in enumerate(batch.column("text")):
-                words = (text.as_py() or "").encode().lower().split()
-                numbers = common.numbers(words)
-                others = Counter(words[i] for i in np.flatnonzero(numbers == 0).tolist())
-                out.extend((place, word, n, 0, 0, 0.0, 0.0) for word, n in others.items())
-                out.append((place, None, 0, len(numbers), int(common.known[numbers].sum()),
-                            float(common.base[numbers].sum()), score_text(numbers, common.score, grams, rests)))
-            places, *columns = zip(*out) if out else [()] * (len(_PARTS) + 1)
-            places = pa.array(places, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(places) for c in ("row", "doc_id", "train")),
-                 *(pa.array(c, t) for c, t in zip(columns, _PARTS.values()))],
-                names=["row", "doc_id", "train", *_PARTS])
-
-    sums = ("n_tokens", "n_known", "base_score", "score")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    parts = staged(documents.select("doc_id", "train", "text").withColumn("row", row_ids()).mapInArrow(
-        split, f"row long, doc_id {kind}, train boolean, word binary, n long, n_tokens long, n_known long, "
-               "base_score double, score double"), "word-parts")
-    own = parts.where("word is null").select("row", "doc_id", "train", *sums)
-    rare = (parts.where("word is not null").select("row", "word", F.col("n").alias("times"))
-            .join(scores.select("word", (F.col("trained") > 0).cast("long").alias("known"), "base", F.col("score").alias("log")), "word")
-            .groupBy("row").agg(F.sum(F.col("times") * F.col("known")).alias("rare_known"),
-                                F.sum(F.col("times") * F.col("base")).alias("rare_base"),
-                                F.sum(F.col("times") * F.col("log")).alias("rare_score")))
-
-    def total(common: str, rare: str) -> Column:
-        return (F.col(common) + F.coalesce(rare, F.lit(0))).alias(common)
-
-    return own.join(rare, "row", "left").select(
-        "doc_id", "train", "n_tokens", total("n_known", "rare_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        total("base_score", "rare_base"), total("score", "rare_score"))
+    scores = staged(score_words(words, tokens, kinds), "word-scores")
+    found = word_runs(documents.select("doc_id", "train", "text").withColumn("row", row_ids()))
+    run = ["first", "second", "word"]
+    runs = staged(found.groupBy(*run).agg(F.count(F.when(F.col("train"), 1)).alias("n")), "runs")
+    return (found.join(score_runs(runs, scores), run).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("train").alias("train"), F.count(F.lit(1)).alias("n_tokens"),
+        F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
