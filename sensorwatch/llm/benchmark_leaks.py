@@ -6,8 +6,8 @@ piece hits find every candidate.  Myers' bit-parallel edit distance then
 verifies the text around each hit.
 
 Texts are compared in lower case, with every run of other characters than letters and digits
-as one space.  Null and empty texts hold no item; items with a null text or under
-``LEAST_CHARACTERS`` characters are never reported, as they occur by chance.
+as one space.  Null and empty texts hold no item, and such items are never reported.  Items
+under ``SHORT`` characters are found as whole words without edits only, as others occur by chance.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from sensorwatch.llm.staging import table
 
 # Edits allowed, as a share of an item's characters.
 ERRORS = 0.05
-LEAST_CHARACTERS = 20
+SHORT = 20
 # Characters of benchmark items searched for in one pass over the documents.
 BLOCK_CHARACTERS = 1_000_000
 
@@ -57,9 +57,12 @@ class Finder:
     """All items of a block, searched together."""
 
     def __init__(self, items: list[tuple[object, str]], errors: float) -> None:
-        self.items = [(name, text, int(len(text) * errors)) for name, text in items]
+        self.items = [(name, text, int(len(text) * errors) if len(text) >= SHORT else 0) for name, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, budget) in enumerate(self.items):
+            if len(text) < SHORT:
+                pieces.setdefault(f" {text} ", []).append((i, 0))
+                continue
             edges = [len(text) * j // (budget + 1) for j in range(budget + 2)]
             for a, b in zip(edges, edges[1:]):
                 pieces.setdefault(text[a:b], []).append((i, a))
@@ -71,15 +74,20 @@ class Finder:
     def leaks(self, text: str) -> list[tuple[object, int, int]]:
         """(item, distance, end) of each item's best occurrence within its budget."""
         windows: dict[int, list[tuple[int, int]]] = {}
-        for end, (length, owners) in self.pieces.iter(text):
+        short: dict[int, int] = {}
+        # With a space around it, the text's first and last words are like all others.
+        for end, (length, owners) in self.pieces.iter(f" {text} "):
             for i, offset in owners:
                 _, item, budget = self.items[i]
-                start = end + 1 - length - offset
+                if len(item) < SHORT:
+                    short.setdefault(i, end - 1)
+                    continue
+                start = end - length - offset
                 window = (max(0, start - budget), start + len(item) + budget)
                 spans = windows.setdefault(i, [])
                 if not spans or spans[-1] != window:
                     spans.append(window)
-        found = []
+        found = [(self.items[i][0], 0, end) for i, end in short.items()]
         for i, spans in windows.items():
             name, item, budget = self.items[i]
             at = text.find(item)
@@ -98,7 +106,7 @@ class Finder:
 def blocks(benchmark: DataFrame, characters: int = BLOCK_CHARACTERS) -> Iterator[list[tuple[object, str]]]:
     """The items in lists of bounded size, read one after the other."""
     items = (benchmark.select("item_id", plain(F.col("text")).alias("text"))
-             .where(F.length("text") >= LEAST_CHARACTERS).distinct())
+             .where("text != ''").distinct())
     block, size = [], 0
     for row in items.toLocalIterator():
         block.append((row["item_id"], row["text"]))
