@@ -28,7 +28,6 @@ from sensorwatch.llm.staging import table
 CONTENT_SHARE = 0.5
 # Pages and labelled documents the field is trained on at most, each taken in hash order.
 TRAINING_TEXTS = 300
-TRAINING_LINES = 60
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 _WHITE = str.maketrans("", "", " \t\n\v\f\r")
 _BLOCKS = {"p", "li", "div", "h1", "h2", "h3", "h4", "tr", "br", "footer", "nav", "article", "section", "aside", "header", "td"}
@@ -143,16 +142,16 @@ class Field:
 
 
 def train(pages: DataFrame, documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> Field:
-    """Fit the field on at most ``limit`` pages and as many labelled documents."""
+    """Fit the field on all lines of at most ``limit`` pages and as many labelled documents."""
     chosen = pages.where("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(limit)
     marked = (labels.where("quality is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    lines = F.udf(lambda html: PageLines(html).lines[:TRAINING_LINES], "array<struct<line string, label int>>")
+    lines = F.udf(lambda html: PageLines(html).lines, "array<struct<line string, label int>>")
     html = (pages.join(F.broadcast(chosen), "page_id", "left_semi").where("html is not null")
             .select(lines("html").alias("lines")).collect())
-    split = F.slice(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), 1, TRAINING_LINES)
+    split = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     texts = documents.join(F.broadcast(marked), "doc_id").where("text is not null").select(
-        F.transform(split, lambda x: F.struct(F.substring(x, 1, 2000).alias("line"), F.col("quality").cast("int").alias("label")))
+        F.transform(split, lambda x: F.struct(x.alias("line"), F.col("quality").cast("int").alias("label")))
         .alias("lines")).collect()
     return Field.fit([[(x["line"], x["label"]) for x in row["lines"]] for row in [*html, *texts]])
 
