@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from sensorwatch.session import run_folder
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+# Deletes the shuffle files of a query when it ends, not when the driver happens to collect garbage.
+_FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def staged(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     This cuts the lineage: what follows survives lost executors without
     repeating the work, and ids made from row positions stay as written.
+    ``free_shuffles`` deletes the shuffle files behind ``df`` at once, for a frame that nothing else uses.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(_FREE, "false")
+    spark.conf.set(_FREE, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_ids() -> Column:
