@@ -17,13 +17,14 @@ def staged(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
 
     This cuts the lineage: what follows survives lost executors without
     repeating the work, and ids made from row positions stay as written.
-    ``free_shuffles`` deletes the shuffle files behind ``df`` at once, for a frame that nothing else uses.
+    ``free_shuffles`` is for large steps whose ``df`` nothing else uses: its shuffle files are deleted at once, and
+    the table is packed more tightly.
     """
     spark, path = df.sparkSession, run_folder(df.sparkSession, name)
     before = spark.conf.get(_FREE, "false")
     spark.conf.set(_FREE, str(free_shuffles or before == "true").lower())
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd" if free_shuffles else "snappy").parquet(path)
     finally:
         spark.conf.set(_FREE, before)
     return spark.read.schema(df.schema).parquet(path)
