@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch import tables
 from sensorwatch.operators import quality, sketches
+from sensorwatch.operators.classify import classify_series
 from sensorwatch.operators.state import latest_state, state_resets as find_state_resets
 from sensorwatch.session import run_folder
 
@@ -236,3 +237,8 @@ WITH d AS (SELECT DISTINCT * FROM sensor_state),
 l AS (SELECT *, lag(n) OVER (PARTITION BY sensor_id, metric ORDER BY saved_at, snapshot_id) AS previous_n FROM d)
 SELECT sensor_id, metric, snapshot_id, saved_at, n, previous_n FROM l WHERE n < previous_n
 """
+
+
+def classify_metric_from_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric that each sensor's values look like, to find sensors that send to the wrong topic."""
+    return classify_series(tables.readings(spark, folder).select("reading_id", "sensor_id", "metric", "value"))
