@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from sensorwatch.session import run_folder
 # Deletes the shuffle files of a query when it ends, not when the driver happens to collect garbage.
 _FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Folders of the tables that this process has staged.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def staged(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
@@ -27,7 +32,17 @@ def staged(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
         df.write.option("compression", "zstd" if free_shuffles else "snappy").parquet(path)
     finally:
         spark.conf.set(_FREE, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def unstage(*tables: DataFrame) -> None:
+    """Delete tables made by :func:`staged`, once all that was to be read from them is written elsewhere."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def row_ids() -> Column:
