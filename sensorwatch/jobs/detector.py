@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,16 +20,18 @@ SCORED_COLUMNS = ["reading_id", "sensor_id", "metric", "seq", "value", "stdev_ra
                   "n_before"]
 
 
-def scored_readings(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Every distinct reading scored by the detector (default rule)."""
-    r = tables.readings(spark, folder).select("reading_id", "sensor_id", "producer_id", "metric",
-                                              "ts", "value", "seq")
+def scored_readings(spark: SparkSession, folder: str, beside: Sequence[str] = ("producer_id", "ts"), **options) -> DataFrame:
+    """Every distinct reading scored by the detector (default rule), with the columns ``beside`` it.
+
+    Columns that the caller would drop afterwards had better not be asked for: they are shuffled.
+    """
+    r = tables.readings(spark, folder).select("reading_id", "sensor_id", "metric", "value", "seq", *beside)
     return score(r, distinct="reading_id", **options)
 
 
 def expanding_zscore(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct reading scored against its sensor and metric's history."""
-    return scored_readings(spark, folder).select(*SCORED_COLUMNS)
+    return scored_readings(spark, folder, beside=()).select(*SCORED_COLUMNS)
 
 
 # DuckDB statement of expanding_zscore over the view ``readings``.  A history
@@ -67,7 +71,7 @@ FROM s
 
 def expanding_zscore_conventional(spark: SparkSession, folder: str) -> DataFrame:
     """Textbook expanding z-score: first value kept, flags after 10 earlier readings."""
-    return (scored_readings(spark, folder, init="first", min_history=10)
+    return (scored_readings(spark, folder, beside=(), init="first", min_history=10)
             .select("reading_id", "sensor_id", "metric", "seq", "stdev_ratio", "is_outlier",
                     "n_before"))
 
@@ -102,7 +106,7 @@ FROM s
 
 def filter_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct readings the detector flags."""
-    return (keep_flagged(scored_readings(spark, folder))
+    return (keep_flagged(scored_readings(spark, folder, beside=()))
             .select("reading_id", "sensor_id", "metric", "seq", "value", "stdev_ratio"))
 
 
@@ -183,7 +187,7 @@ def merge_sensor_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_counts_by_sensor_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily alert digest per sensor and metric."""
-    flagged = keep_flagged(scored_readings(spark, folder))
+    flagged = keep_flagged(scored_readings(spark, folder, beside=["ts"]))
     return (flagged.groupBy("sensor_id", "metric", F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts")))
 
@@ -198,7 +202,7 @@ WHERE z.is_outlier GROUP BY ALL
 
 def top_alerting_sensors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k keys with the most alerts (ties by sensor id, then metric)."""
-    per_key = (scored_readings(spark, folder).groupBy("sensor_id", "metric")
+    per_key = (scored_readings(spark, folder, beside=()).groupBy("sensor_id", "metric")
                .agg(F.count(F.when(F.col("is_outlier"), 1)).alias("alerts"),
                     F.count(F.lit(1)).alias("readings")))
     order = [F.col("alerts").desc(), F.col("sensor_id").asc(), F.col("metric").asc()]
@@ -271,7 +275,8 @@ def recover_detector_from_positions(spark: SparkSession, folder: str) -> DataFra
     # Last, so that a run that stops before this point is repeated in full.
     (tables.messages(spark, folder).where("topic = 'use'").groupBy("partition").agg(F.max("offset").alias("newest"))
      .join(saved, "partition", "full")
-     .select(F.unix_micros(F.current_timestamp()).alias("commit_id"), F.lit("detector").alias("consumer"),
+     # A number of its own for each partition: rows with one commit_id count as copies.
+     .select((F.unix_micros(F.current_timestamp()) * 4096 + F.col("partition")).alias("commit_id"), F.lit("detector").alias("consumer"),
              F.lit("use").alias("topic"), "partition", F.greatest("newest", "position").alias("last_offset"),
              F.current_timestamp().alias("committed_at")).write.parquet(f"{out}/consumer_positions.parquet"))
     return written

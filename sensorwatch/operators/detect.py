@@ -40,6 +40,18 @@ THRESHOLD = 4.0
 INF = float("inf")
 
 
+def _solid_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add key columns that are never null, and one that tells which keys were.
+
+    A plain join on them pairs null keys too.  It therefore finds the rows where the shuffle for
+    the windows has put them; a null-safe join would shuffle them again.
+    """
+    names = [f"_key_{i}" for i in range(len(keys))]
+    nulls = sum((F.col(k).isNull().cast("int") * 2**i for i, k in enumerate(keys)), F.lit(0))
+    return df.select("*", *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(n) for k, n in zip(keys, names)],
+                     nulls.alias("_key_nulls")), [*names, "_key_nulls"]
+
+
 def _prepare(df: DataFrame, keys: list[str], orders: list[str], value: str,
              distinct: list[str], span: int) -> tuple[DataFrame, Window]:
     """Bucket the rows, drop repeated copies and number rows within a bucket.
@@ -48,7 +60,9 @@ def _prepare(df: DataFrame, keys: list[str], orders: list[str], value: str,
     sort order: a lag finds them, and ``dense_rank`` over (order, id) numbers
     the distinct rows, all in one window pass after the one shuffle.
     """
-    rows = add_bucket(df, orders[0], span)
+    # Never null, so that the join on it adds no filter and both its sides read one shuffle.
+    bucket = F.coalesce(F.floor(F.col(orders[0]) / F.lit(span)).cast("long"), F.lit(0).cast("long"))
+    rows = add_bucket(df.where(F.col(orders[0]).isNotNull()), orders[0], span, bucket)
     rows = rows.withColumn("_x", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
     wb = Window.partitionBy(*keys, BUCKET).orderBy(*orders, *[c for c in distinct if c not in orders])
     if distinct:
@@ -64,13 +78,18 @@ def _prepare(df: DataFrame, keys: list[str], orders: list[str], value: str,
     return rows, wb
 
 
-def _bucket_summaries(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (key, bucket): its first value and the moments of the rest."""
+def _bucket_summaries(rows: DataFrame, keys: list[str], beside: Sequence[str] = ()) -> DataFrame:
+    """One row per (key, bucket): its first value and the moments of the rest.
+
+    The row count looks at the columns ``beside``, which the caller needs in the rows
+    themselves.  Without that, they would be pruned here, and the same rows be shuffled once with and once without them.
+    """
+    looked_at = sum((F.col(c).isNull().cast("int") for c in beside), F.lit(0)) >= 0  # always true
     rest = F.when(F.col("_rn") > 1, F.col("_x"))
     rest_fin = F.when((F.col("_rn") > 1) & is_finite("_x"), F.col("_x"))
     return rows.groupBy(*keys, BUCKET).agg(
         F.first(F.when(F.col("_rn") == 1, F.col("_x")), ignorenulls=True).alias("_e"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(looked_at, 1)).alias("_rows"),
         F.count(rest_fin).alias("_rest_n"),
         F.avg(rest_fin).alias("_rest_mean"),
         (F.var_pop(rest_fin) * F.count(rest_fin)).alias("_rest_m2"),
@@ -195,9 +214,13 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
     """
     if init not in ("zero", "first"):
         raise ValueError("init must be 'zero' or 'first'")
-    keys, orders, ids = as_list(key), as_list(order), as_list(distinct)
-    rows, wb = _prepare(df, keys, orders, value, ids, span)
-    prefix = _fold_prefix(_bucket_summaries(rows, keys), keys, init, state, "before")
+    orders, ids = as_list(order), as_list(distinct)
+    rows, keys = _solid_keys(df, as_list(key))
+    if state is not None:
+        state, _ = _solid_keys(state, as_list(key))
+    rows, wb = _prepare(rows, keys, orders, value, ids, span)
+    passthrough = [c for c in df.columns if c != value]
+    prefix = _fold_prefix(_bucket_summaries(rows, keys, passthrough), keys, init, state, "before")
 
     rest = F.when(F.col("_rn") > 1, F.col("_x"))
     rest_fin = F.when((F.col("_rn") > 1) & is_finite("_x"), F.col("_x"))
@@ -217,12 +240,7 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
     rows = rows.select("*", F.when(const, F.col("_l_min")).otherwise(F.col("_l_avg")).alias("_l_mean"),
                        F.when(const, F.lit(0.0)).otherwise(F.col("_l_var") * F.col("_l_n")).alias("_l_m2"),
                        F.coalesce(F.col("_l_bad"), F.lit(0)).cast("long").alias("_l_bad_n"))
-    # Null-safe on the key, so a row whose key is null is scored like any other.
-    pre = prefix.select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)],
-                        F.col(BUCKET).alias("_pk_bucket"),
-                        *[c for c in prefix.columns if c not in (*keys, BUCKET)])
-    cond = [rows[k].eqNullSafe(pre[f"_pk_{i}"]) for i, k in enumerate(keys)]
-    out = rows.join(pre, on=[*cond, rows[BUCKET] == pre["_pk_bucket"]], how="inner")
+    out = rows.join(prefix, [*keys, BUCKET])
 
     col = F.col
     later = col("_rn") > 1
@@ -247,7 +265,6 @@ def score(df: DataFrame, key: Sequence[str] | str = DEFAULT_KEY, order: Sequence
     first_ratio = F.lit(0.0) if init == "zero" else F.lit(None).cast("double")
     ratio = F.when(col("_key_first"), first_ratio).otherwise(
         _ratio(col("_x"), col("_n"), col("_mean"), col("_m2"), col("_bad")))
-    passthrough = [c for c in df.columns if c != value]
     # The ratio comes out of a one-row generator: a later filter on the flag
     # (filter_outliers) cannot be pushed below it, which would otherwise copy
     # the whole layered computation into the filter condition.

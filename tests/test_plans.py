@@ -58,9 +58,15 @@ def test_stuck_runs_across_buckets(readings):
 
 def test_scorer_has_one_full_shuffle_and_no_python(spark, sf001):
     raw = tables.readings(spark, sf001)
-    plan = score(raw.select("reading_id", "sensor_id", "metric", "value", "seq"),
-                 distinct="reading_id")._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-    # rows are shuffled on (key, bucket); the other exchange carries bucket summaries
-    assert plan.count("hashpartitioning(sensor_id") >= 1
-    assert "hashpartitioning(reading_id" not in plan
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = score(raw.select("reading_id", "sensor_id", "metric", "value", "seq"), distinct="reading_id")
+        scored.collect()
+        plan = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Python" not in plan and "Pandas" not in plan
+    # Readings are shuffled once, and the summaries are made from the same shuffle.
+    assert plan.count("FileScan") == 1
+    assert plan.count("ReusedExchange") == 1
