@@ -24,6 +24,8 @@ READING_FIELDS = ("timestamp", "value", "id", "producerId")
 VALUE_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Kinds of whole numbers that need more than 64 bits; as a time they are valid, but no date can hold them.
+_LARGE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
 
 
 def _kind(v: Column) -> Column:
@@ -92,7 +94,7 @@ def decode_readings(messages: DataFrame, on_error: str = "keep") -> DataFrame:
              .when(F.col("_unknown") > 0, F.lit("unknown field"))
              .when(~uuid_field_ok(k_id, "id"), F.lit("id is not a UUID"))
              .when(~uuid_field_ok(k_pid, "producerId"), F.lit("producerId is not a UUID"))
-             .when(~(k_ts.isNull() | (k_ts == "VOID") | k_ts.isin(*_INTEGER_TYPES)),
+             .when(~(k_ts.isNull() | (k_ts == "VOID") | k_ts.isin(*_INTEGER_TYPES) | k_ts.rlike(_LARGE_INTEGER)),
                    F.lit("timestamp is not an integer"))
              .when(~(k_val.isNull() | (k_val == "VOID") | _is_number_kind(k_val)
                      | ((k_val == "STRING") & F.coalesce(val_text.rlike(VALUE_TEXT), F.lit(False)))),

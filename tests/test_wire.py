@@ -146,3 +146,14 @@ def test_alert_payload_shape(spark):
     assert set(body) == {"id", "original", "stdevRation"}
     assert body["id"] == RID and body["stdevRation"] == "Infinity"
     assert body["original"] == GOOD
+
+
+def test_large_integer_timestamps_are_valid_without_a_time(spark):
+    # Made-up messages.
+    key = "00000000-0000-0000-0000-000000000001"
+    stamps = {"99999999999999999999": None, "-99999999999999999999": None, "1.0": "timestamp is not an integer",
+              "1.5": "timestamp is not an integer", "1e3": "timestamp is not an integer"}
+    rows = [(key.encode(), f'{{"timestamp": {t}, "value": 1}}'.encode(), t) for t in stamps]
+    found = decode_readings(spark.createDataFrame(rows, "key binary, value binary, stamp string")).collect()
+    assert {r.stamp: r.error for r in found} == stamps
+    assert all(r.ts is None for r in found)
