@@ -28,6 +28,8 @@ from sensorwatch.llm.staging import table
 CONTENT_SHARE = 0.5
 # Pages and labelled documents the field is trained on at most, each taken in hash order.
 TRAINING_TEXTS = 300
+# Lines of a text that are trained on in one go; a longer text is several stretches.
+STRETCH = 100
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 _WHITE = str.maketrans("", "", " \t\n\v\f\r")
 _BLOCKS = {"p", "li", "div", "h1", "h2", "h3", "h4", "tr", "br", "footer", "nav", "article", "section", "aside", "header", "td"}
@@ -86,13 +88,15 @@ class Field:
 
     @classmethod
     def fit(cls, texts: list[list[tuple[str, int]]], rounds: int = 250, rate: float = 0.1) -> Field:
-        """Maximise the labels' likelihood by gradient ascent, all texts side by side."""
+        """Maximise the labels' likelihood by gradient ascent, all stretches of the texts side by side."""
         width = len(features(""))
         field = cls(np.zeros((2, width)), np.zeros((2, 2)))
         texts = [t for t in texts if t]
         if not texts:
             field.weights[1, 0] = 1.0
             return field
+        count = len(texts)
+        texts, sizes = zip(*((t[i:i + STRETCH], len(t)) for t in texts for i in range(0, len(t), STRETCH)))
         steps = max(map(len, texts))
         seen = np.zeros((len(texts), steps, width))
         label = np.zeros((len(texts), steps), int)
@@ -103,7 +107,7 @@ class Field:
             real[i, :len(text)] = 1
         truth = np.eye(2)[label] * real[..., None]
         pairs = np.einsum("ita,itb->itab", truth[:, :-1], truth[:, 1:])
-        each = (real / real.sum(1, keepdims=True))[..., None] / len(texts)  # every text weighs the same
+        each = (real / np.array(sizes)[:, None])[..., None] / count  # every text weighs the same
         speed, spread = [0.0, 0.0], [0.0, 0.0]
         for _ in range(rounds):
             score = seen @ field.weights.T * real[..., None]
