@@ -28,7 +28,8 @@ from sensorwatch.llm.staging import table
 CONTENT_SHARE = 0.5
 # Pages and labelled documents the field is trained on at most, each taken in hash order.
 TRAINING_TEXTS = 300
-# Lines of a text that are trained on in one go; a longer text is several stretches.
+# Lines of a text that are trained on in one go.  A longer text is several stretches: all its lines are learned from, but
+# not the step from one stretch to the next.
 STRETCH = 100
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 _WHITE = str.maketrans("", "", " \t\n\v\f\r")

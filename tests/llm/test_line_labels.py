@@ -20,6 +20,8 @@ def test_one_very_long_text_does_not_slow_training_down():
     assert field.labels([line for line, _ in text]) == [label for _, label in text]
 
 
-def test_every_line_of_a_long_text_is_learned_from():
-    text = [("plain words in a plain line here", 1)] * line_labels.STRETCH + [("a | b", 0)] * 40
-    assert line_labels.Field.fit([text] * 3).labels(["plain words in a plain line here", "a | b", "a | b"]) == [1, 0, 0]
+def test_the_end_of_a_long_text_is_learned_from():
+    # Only after the first stretch are there lines that are no content.
+    plain, frame = ("plain words in a plain line here", 1), ("a | b", 0)
+    text = [plain] * line_labels.STRETCH + [frame, frame, plain, plain] * 10
+    assert line_labels.Field.fit([text] * 3).labels([plain[0], frame[0], frame[0]]) == [1, 0, 0]
