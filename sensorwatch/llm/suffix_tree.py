@@ -51,7 +51,7 @@ COMMON = 1 << 20
 # Turns in which the deals are scored, so that only a part of all words is on its way at a time.
 TURNS = 2
 # Bytes of the texts that are split at a time.
-_CHUNK = 1 << 23
+_CHUNK = 1 << 22
 
 
 def word_ids(words: list[bytes]) -> np.ndarray:
@@ -252,12 +252,16 @@ class Dealing:
         self.scored = self.after_common & ((self.start != 0) | (first == 0))
 
     def needs(self) -> np.ndarray:
-        return np.where(self.after_common, run_ids(self.start, self.run["second"], self.run["word"]), self.run["word"])
+        needs, some = self.run["word"].copy(), self.after_common
+        needs[some] = run_ids(self.start[some], self.run["second"][some], needs[some])
+        return needs
 
     def deals(self, n: int) -> np.ndarray:
-        second = self.run["second"]
-        deal = np.where(self.after_common, joined(self.run["first"], second), second).view(np.uint64) % np.uint64(n)
-        return np.where(self.scored, np.arange(len(deal)) % n, deal.astype(np.int64))
+        context, some = self.run["second"].copy(), self.after_common
+        context[some] = joined(self.run["first"][some], context[some])
+        deal = (context.view(np.uint64) % np.uint64(n)).astype(np.int64)
+        deal[self.scored] = np.flatnonzero(self.scored) % n
+        return deal
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -273,7 +277,8 @@ def unpack(column: pa.ChunkedArray, sizes: list[int], kind: type) -> np.ndarray:
 
 def by_deal(deal: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """Each deal with its part of ``columns``."""
-    order = np.argsort(deal.astype(np.int32), kind="stable")
+    # Numbers of 16 bits are sorted much faster.
+    order = np.argsort(deal.astype(np.int16 if deal.max(initial=0) < 1 << 15 else np.int32), kind="stable")
     deal, columns = deal[order], [c[order] for c in columns]
     starts = np.flatnonzero(np.diff(deal, prepend=-1))
     for start, end in zip(starts, np.append(starts[1:], len(deal))):
@@ -317,11 +322,11 @@ def needed(documents: DataFrame, common: np.ndarray, deals: int) -> DataFrame:
             found = [(deal, len(ids := np.unique(needs)), pack(ids)) for deal, needs in by_deal(dealing.deals(deals), dealing.needs())]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names=["deal", "n", "ids"])
 
-    def distinct(deal: pa.Table) -> pa.Table:
+    def merge(deal: pa.Table) -> pa.Table:
         ids = np.unique(unpack(deal.column("ids"), deal.column("n").to_pylist(), np.int64))
         return pa.table({"deal": np.full(len(ids), deal.column("deal")[0].as_py()), "id": ids})
 
-    return documents.mapInArrow(find, "deal long, n long, ids binary").groupBy("deal").applyInArrow(distinct, "deal long, id long")
+    return documents.mapInArrow(find, "deal long, n long, ids binary").groupBy("deal").applyInArrow(merge, "deal long, id long")
 
 
 _RUN = {"text": np.int32, "train": np.int8, "first": np.int64, "second": np.int64, "word": np.int64}
@@ -352,10 +357,18 @@ def dealt(documents: DataFrame, common: np.ndarray, deals: int, turn: int = 0, t
     return documents.mapInArrow(find, "deal long, " + _packed_schema(_RUN))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the place of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 def next_scores(context: np.ndarray, word: np.ndarray, train: np.ndarray, score: np.ndarray) -> np.ndarray:
     """:func:`in_context` for all occurrences of words in whole contexts."""
-    _, at, run = np.unique(joined(context, word), return_index=True, return_inverse=True)
-    _, context = np.unique(context[at], return_inverse=True)
+    runs, run = distinct(joined(context, word))
+    at = np.empty(len(runs), np.int64)
+    at[run] = np.arange(len(run))
+    _, context = distinct(context[at])
     n, score = np.bincount(run, train, len(at)), score[at]
     total, kinds, before = np.bincount(context, n), np.bincount(context, n > 0), 10 ** score
     p = (n + kinds[context] * before) / np.maximum(total + kinds, 1)[context]
@@ -370,12 +383,13 @@ def _judge(common: np.ndarray, words: pa.Table, scores: pa.Table) -> pa.Table:
     sizes = words.column("n").to_pylist()
     run = {c: unpack(words.column(c), sizes, kind) for c, kind in _RUN.items()}
     dealing, ids = Dealing(run, common), scores.column("id").to_numpy()
-    order = np.argsort(ids)
-    at = order[np.searchsorted(ids, dealing.needs(), sorter=order)]
+    order, (needs, place) = np.argsort(ids), distinct(dealing.needs())
+    at = order[np.searchsorted(ids, needs, sorter=order)][place]
     known, base, score = (scores.column(c).to_numpy()[at] for c in ("known", "base", "score"))
-    for context, some in ((run["second"], ~dealing.after_common),
-                          (joined(run["first"], run["second"]), ~dealing.scored & (run["first"] != 0))):
-        score[some] = next_scores(context[some], run["word"][some], run["train"][some], score[some])
+    some = ~dealing.after_common
+    score[some] = next_scores(run["second"][some], run["word"][some], run["train"][some], score[some])
+    some = ~dealing.scored & (run["first"] != 0)
+    score[some] = next_scores(joined(run["first"][some], run["second"][some]), run["word"][some], run["train"][some], score[some])
     part = np.repeat(np.arange(len(sizes)), sizes)
     starts = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(run["text"], prepend=-1) != 0))
     sums = {"text": run["text"][starts], "tokens": np.diff(starts, append=len(part)),
