@@ -109,9 +109,13 @@ def _packed(rows: DataFrame, blocks: int, *lists: str) -> DataFrame:
 
 
 def _pairs(anchors: DataFrame, candidates: DataFrame, blocks: int) -> DataFrame:
-    """Every block of anchors beside every block of candidates (columns ``c_...``)."""
+    """Every block of anchors beside every block of candidates (columns ``c_...``).
+
+    Blocks of anchors look small before they are copied for each block of candidates, so a broadcast is ruled out.
+    """
     sent = anchors.drop("block").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    return sent.join(candidates.select("block", *(F.col(c).alias(f"c_{c}") for c in ("id", "label", "vector"))), "block")
+    others = candidates.select("block", *(F.col(c).alias(f"c_{c}") for c in ("id", "label", "vector")))
+    return sent.join(others.hint("shuffle_hash"), "block")
 
 
 def _unpack(row: dict, *names: str) -> list[np.ndarray]:

@@ -50,3 +50,11 @@ def test_few_rows(spark, rows):
     frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
     found = {tuple(r) for r in hard_negatives.mined(frame, F.col("vec_id") % 10 == 0).collect()}
     assert found == searched(rows, {0, 10})
+
+
+def test_blocks_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, i % 2, [i]) for i in range(20)], "id long, label long, vector array<long>")
+    packed = hard_negatives._packed(rows, 3)
+    pairs = hard_negatives._pairs(packed, packed, 3)
+    assert len(pairs.collect()) == packed.count() ** 2
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
